@@ -8,7 +8,7 @@ as a single partial count instead of as millions of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,18 +22,20 @@ def count_at_least(counts: DataFrame, n: int, count_col: str = "count") -> DataF
     return counts.where(F.col(count_col) >= F.lit(n))
 
 
+def one_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """A one-row DataFrame of named scalar columns (typically scalar subqueries)."""
+    return spark.range(1).select(*[value.alias(name) for name, value in values.items()])
+
+
 def table_sizes(**tables: DataFrame) -> DataFrame:
     """One row holding the row count of every named table, one column each.
 
-    Each table is counted by its own aggregate; the one-row results are
-    stacked and folded into a single row, so no join is needed.
+    Each count is its own aggregate, evaluated as a scalar subquery.
     """
     if not tables:
         raise ValueError("table_sizes needs at least one table")
-    stacked = None
-    for name, table in tables.items():
-        size = table.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n")
-        stacked = size if stacked is None else stacked.unionByName(size)
-    return stacked.agg(
-        *[F.max(F.when(F.col("table") == name, F.col("n"))).alias(name) for name in tables]
+    spark = next(iter(tables.values())).sparkSession
+    return one_row(
+        spark,
+        **{name: t.agg(F.count(F.lit(1))).scalar() for name, t in tables.items()},
     )

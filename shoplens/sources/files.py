@@ -28,7 +28,12 @@ def read_csv_with_header(
     text. Inference is one pass over the data; the read itself uses the
     resulting schema.
     """
-    base = spark.read.option("header", True).option("multiLine", multiline)
+    base = (
+        spark.read.option("header", True)
+        .option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     inferred = base.option("inferSchema", True).csv(path).schema
     pinned = T.StructType(
         [

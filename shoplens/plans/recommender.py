@@ -177,32 +177,72 @@ def _best_first(recs: Column, id_field: str) -> Column:
     return F.array_sort(recs, compare)
 
 
+def _top_k_exact(
+    model: ALSModel, k: int, per_user: bool, subset: DataFrame | None = None
+) -> DataFrame:
+    """Top-``k`` lists with ties broken by ascending id, exactly.
+
+    Items (or users) with identical factor vectors score exactly alike, which
+    is common for click data (items clicked by the same single user), and
+    MLlib picks among tied candidates arbitrarily. So MLlib is asked for
+    ``2k`` candidates per key; a list is settled when it holds every
+    candidate or when its last candidate scores strictly below its k-th best,
+    because then no omitted candidate can tie with the cut. Only the keys
+    whose tie group may run past the list are asked again, with a list four
+    times longer, until every key is settled; the final lists are ordered by
+    score descending and id ascending and cut to ``k``.
+    """
+    key = model.getUserCol() if per_user else model.getItemCol()
+    other = model.getItemCol() if per_user else model.getUserCol()
+    candidates = (model.itemFactors if per_user else model.userFactors).count()
+
+    def fetch(keys: DataFrame | None, n: int) -> DataFrame:
+        if keys is None:
+            recs = model.recommendForAllUsers(n) if per_user else model.recommendForAllItems(n)
+        elif per_user:
+            recs = model.recommendForUserSubset(keys, n)
+        else:
+            recs = model.recommendForItemSubset(keys, n)
+        return recs.withColumn("recommendations", _best_first(F.col("recommendations"), other))
+
+    def settled(n: int) -> F.Column:
+        recs = F.col("recommendations")
+        kth = F.element_at(recs, F.least(F.size(recs), F.lit(k)))["rating"]
+        return (F.size(recs) < F.lit(n)) | (F.element_at(recs, -1)["rating"] < kth)
+
+    n = max(1, min(2 * k, candidates))
+    lists = fetch(subset, n).checkpoint(eager=True)
+    parts = [lists.where(settled(n) | F.lit(n >= candidates))]
+    pending = lists.where(~settled(n) & F.lit(n < candidates)).select(key)
+    while n < candidates and not pending.isEmpty():
+        n = min(4 * n, candidates)
+        lists = fetch(pending, n).checkpoint(eager=True)
+        parts.append(lists.where(settled(n) | F.lit(n >= candidates)))
+        pending = lists.where(~settled(n) & F.lit(n < candidates)).select(key)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result.select(key, F.slice("recommendations", 1, k).alias("recommendations"))
+
+
 def recommend_items(model: ALSModel, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` items for every trained user, best first."""
-    item = model.getItemCol()
-    recs = model.recommendForAllUsers(k)
-    return recs.withColumn("recommendations", _best_first(F.col("recommendations"), item))
+    """Top ``k`` items for every trained user, best first, ties by ascending item id."""
+    return _top_k_exact(model, k, per_user=True)
 
 
 def recommend_users(model: ALSModel, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` users for every trained item, best first."""
-    user = model.getUserCol()
-    recs = model.recommendForAllItems(k)
-    return recs.withColumn("recommendations", _best_first(F.col("recommendations"), user))
+    """Top ``k`` users for every trained item, best first, ties by ascending user id."""
+    return _top_k_exact(model, k, per_user=False)
 
 
 def recommend_items_for(model: ALSModel, users: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` items for the given users; repeats collapse, unknown ids give no row."""
-    item = model.getItemCol()
-    recs = model.recommendForUserSubset(users.select(model.getUserCol()).distinct(), k)
-    return recs.withColumn("recommendations", _best_first(F.col("recommendations"), item))
+    return _top_k_exact(model, k, True, users.select(model.getUserCol()).distinct())
 
 
 def recommend_users_for(model: ALSModel, items: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` users for the given items; repeats collapse, unknown ids give no row."""
-    user = model.getUserCol()
-    recs = model.recommendForItemSubset(items.select(model.getItemCol()).distinct(), k)
-    return recs.withColumn("recommendations", _best_first(F.col("recommendations"), user))
+    return _top_k_exact(model, k, False, items.select(model.getItemCol()).distinct())
 
 
 def first_ids(df: DataFrame, col: str, n: int = 3) -> DataFrame:

@@ -3,10 +3,10 @@
 ``rank_in_order`` numbers every row of a DataFrame 1..n (or 0..n-1) in a
 total order. A window without ``partitionBy`` would move all rows into a
 single task; instead the rows are range-partitioned on the order keys,
-sorted inside each partition and numbered there. A small table of
-per-partition row counts (one row per partition, so its size is bounded by
-the partition count, not by the data) turns local positions into global
-ones through a broadcast join.
+sorted inside each partition and numbered there. The row count of each
+partition (one number per partition, so bounded by the partition count, not
+by the data) is summed once into offsets, which turn local positions into
+global ones with a plain projection.
 
 The range-partitioned rows are checkpointed into the session's shared
 checkpoint folder before they are counted: range bounds come from sampling,
@@ -59,17 +59,19 @@ def rank_in_order(
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: a window over it stays tiny however large df is.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
+    # One row per partition: bounded by the partition count, not by the data.
+    sizes = {
+        r["_part"]: r["_size"]
+        for r in placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).collect()
+    }
+    offsets, total = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col("_part") + 1)
     local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
-    ranked = placed.join(F.broadcast(offsets), "_part").withColumn(
-        rank_col, (F.col("_offset") + local + F.lit(start)).cast("long")
-    )
-    return ranked.drop("_part", "_row", "_offset")
+    ranked = placed.withColumn(rank_col, (offset.cast("long") + local + F.lit(start)).cast("long"))
+    return ranked.drop("_part", "_row")
 
 
 def top_k(

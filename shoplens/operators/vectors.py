@@ -31,6 +31,16 @@ from shoplens.operators.ranking import rank_in_order
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
+def assemble_dense(df: DataFrame, label: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep..., label, features``: numeric columns assembled into one vector per row."""
+    numeric = [F.col(c).cast("double").alias(f"_{c}_num") for c in columns]
+    staged = df.select(*keep, F.col(label).cast("double").alias("label"), *numeric)
+    assembler = VectorAssembler(
+        inputCols=[f"_{c}_num" for c in columns], outputCol="features", handleInvalid="error"
+    )
+    return assembler.transform(staged).select(*keep, "label", "features")
+
+
 def unpivot_categories(df: DataFrame, columns: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """``column, value`` rows, one per row and categorical column.
 

@@ -94,8 +94,20 @@ def split_ratings(
     keys: tuple[str, str] = ("userId", "itemId"),
     train_fraction: float = TRAIN_FRACTION,
     seed: int = SEED,
+    method: str = "hash",
 ) -> tuple[DataFrame, DataFrame]:
-    """Disjoint training and test sets decided by a hash of each row's key."""
+    """Disjoint training and test sets.
+
+    ``method='hash'`` decides each row by a hash of its key, so the sides do
+    not depend on partitioning; ``method='random'`` is Spark's seeded
+    ``randomSplit``, whose sides change when the input is partitioned
+    differently.
+    """
+    if method == "random":
+        training, test = ratings.randomSplit([train_fraction, 1.0 - train_fraction], seed)
+        return training, test
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}")
     sided = hash_split(ratings, list(keys), train_fraction, seed)
     training = sided.where(F.col("side") == "training").drop("side")
     test = sided.where(F.col("side") == "test").drop("side")

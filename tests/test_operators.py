@@ -89,3 +89,33 @@ def test_json_container_check(spark):
     for r in rows:
         want = cases.get(r.v, (False, False))
         assert (r.c, r.o) == want, r.v
+
+
+def test_sql_over_tables_binds_names(spark):
+    from shoplens.sources.sql import register_views, sql_over_tables
+
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "id int, v string")
+    b = spark.createDataFrame([(2, 5)], "id int, n int")
+    rows = sql_over_tables(spark, "SELECT a.v, b.n FROM {a} a JOIN {b} b USING (id)", a=a, b=b)
+    assert [tuple(r) for r in rows.collect()] == [("y", 5)]
+    register_views(shoplens_test_view=a)
+    with pytest.raises(Exception):
+        register_views(shoplens_test_view=b)
+    spark.catalog.dropTempView("shoplens_test_view")
+
+
+def test_assemble_dense(spark):
+    from shoplens.operators.vectors import assemble_dense
+
+    df = spark.createDataFrame([(1, 0.0, 2, 3.5)], "id int, y double, a int, b double")
+    row = assemble_dense(df, "y", ["a", "b"], keep=["id"]).collect()[0]
+    assert row.id == 1 and row.label == 0.0 and list(row.features.toArray()) == [2.0, 3.5]
+
+
+def test_random_split_option(spark):
+    from shoplens.plans.recommender import split_ratings
+
+    df = spark.range(0, 1000).selectExpr("cast(id as int) as userId", "cast(id % 7 as int) as itemId")
+    training, test = split_ratings(df, method="random")
+    assert training.count() + test.count() == 1000
+    assert training.join(test, ["userId", "itemId"]).count() == 0

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shoplens.catalog import load_table
 from shoplens.operators.counting import count_at_least, group_count
 from shoplens.operators.ranking import rank_in_order, top_k
+from shoplens.sources.paths import check_save_targets
 
 EVENTS_TABLE = "custom_events"
 VIDEO_EVENT = "ugc_video"
@@ -138,6 +139,23 @@ def event_report(events: DataFrame, k: int = 100, min_events: int = 10) -> DataF
     return users.unionByName(active).unionByName(names)
 
 
+def event_report_job(events: DataFrame, out_path: str | None = None) -> dict[str, DataFrame]:
+    """The whole event report: the ranked sections and the video-event listing.
+
+    With ``out_path`` both are written there as Parquet (``report`` and
+    ``video_events``), failing if either exists, and read back.
+    """
+    outputs = {"report": event_report(events), "video_events": events_named(events, VIDEO_EVENT)}
+    if out_path is None:
+        return outputs
+    spark = events.sparkSession
+    root = out_path.rstrip("/")
+    check_save_targets(spark, [f"{root}/{name}" for name in outputs], "error")
+    for name, df in outputs.items():
+        df.write.parquet(f"{root}/{name}")
+    return {name: spark.read.parquet(f"{root}/{name}") for name in outputs}
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 # ---------------------------------------------------------------------------

@@ -376,13 +376,27 @@ class BatchRecommendations:
     users_for_items: DataFrame  # itemId, recommendations
 
 
-def batch_recommendations(spark: SparkSession, path: str, k: int = TOP_K) -> BatchRecommendations:
-    """Load a saved recommender and emit top-``k`` lists in both directions."""
+def batch_recommendations(
+    spark: SparkSession, path: str, k: int = TOP_K, out_path: str | None = None
+) -> BatchRecommendations:
+    """Load a saved recommender and emit top-``k`` lists in both directions.
+
+    With ``out_path`` both lists are written there as Parquet
+    (``items_for_users`` and ``users_for_items``), failing if either exists.
+    """
     saved = load_recommender(spark, path)
-    return BatchRecommendations(
+    result = BatchRecommendations(
         with_user_codes(recommend_items(saved.model, k), saved.users),
         recommend_users(saved.model, k),
     )
+    if out_path is not None:
+        root = out_path.rstrip("/")
+        targets = [f"{root}/items_for_users", f"{root}/users_for_items"]
+        check_save_targets(spark, targets, "error")
+        result.items_for_users.write.parquet(targets[0])
+        result.users_for_items.write.parquet(targets[1])
+        result = BatchRecommendations(spark.read.parquet(targets[0]), spark.read.parquet(targets[1]))
+    return result
 
 
 # ---------------------------------------------------------------------------
@@ -486,7 +500,8 @@ def batch_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load_table(spark, data_dir, ev.EVENTS_TABLE)
     path = scratch_path(spark, "recommender")
     click_training_job(events, path)
-    return batch_recommendations(spark.newSession(), path).items_for_users
+    served = batch_recommendations(spark.newSession(), path, out_path=scratch_path(spark, "lists"))
+    return served.items_for_users
 
 
 # ---------------------------------------------------------------------------

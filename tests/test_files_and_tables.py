@@ -93,8 +93,8 @@ def test_ratings_job_reports_count_and_error(spark, data_root):
     row = run.summary.collect()[0]
     assert row.ratings == rt.rating_lines_parse_lenient(spark, data_dir).count()
     assert row.rmse is not None and row.rmse >= 0
-    assert run.movies_for_chosen_users.count() == 3
-    for r in run.movies_for_users.collect():
+    assert run.movies_for_chosen_users().count() == 3
+    for r in run.movies_for_users().collect():
         assert 1 <= len(r.recommendations) <= 10
     with pytest.raises(Exception, match="malformed rating line"):
         rt.ratings_recommender(rt._lines(spark, data_dir)).summary.collect()

@@ -254,3 +254,16 @@ def test_census_test_vectors_have_training_width(spark, data_root):
     rows = ce.census_test_vectors(spark, data_dir).collect()
     assert rows and all(r.features.size == width for r in rows)
     assert all(r.features.toArray()[5:].sum() <= 8 for r in rows)
+
+
+def test_picked_users_and_row_cap(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    valid = {r.userId for r in rt.rating_lines_parse_lenient(spark, data_dir).collect()}
+    picked = [r.userId for r in rt.pick_distinct_users(spark, data_dir).collect()]
+    assert len(picked) == min(3, len(valid)) == len(set(picked)) and set(picked) <= valid
+    parsed = [tuple(r) for r in ce.census_parse(spark, data_dir).select("age", "workclass", "label").collect()]
+    capped = [tuple(r) for r in ce.census_row_cap(spark, data_dir, n=50).collect()]
+    assert len(capped) == min(50, len(parsed))
+    from collections import Counter
+
+    assert not Counter(capped) - Counter(parsed)

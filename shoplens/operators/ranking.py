@@ -31,6 +31,11 @@ from shoplens.session import checkpoint_dir
 _ROW_BITS = 33
 
 
+def _default_partitions(spark) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if setting and setting.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def _names(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -51,7 +56,7 @@ def rank_in_order(
     spark = df.sparkSession
     checkpoint_dir(spark)
     order_cols = _names(order)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _default_partitions(spark)
     placed = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)

@@ -131,10 +131,15 @@ def fit_als(
     implicit: bool = False,
     blocks: int | None = None,
 ) -> ALSModel:
-    """Explicit (or implicit) ALS with cold-start rows dropped when scoring."""
+    """Explicit (or implicit) ALS with cold-start rows dropped when scoring.
+
+    The factor blocks default to the cluster's parallelism (one block per
+    core), and factors are checkpointed into the shared checkpoint folder
+    every 10 iterations to keep the lineage of long fits short.
+    """
     spark = training.sparkSession
     checkpoint_dir(spark)
-    n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = blocks or spark.sparkContext.defaultParallelism
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -147,7 +152,7 @@ def fit_als(
         seed=seed,
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
-        checkpointInterval=5,
+        checkpointInterval=10,
     )
     return als.fit(training.withColumn(rating_col, F.col(rating_col).cast("float")))
 

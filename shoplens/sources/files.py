@@ -79,18 +79,19 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error") -> bool:
     return True
 
 
+def collection_options(uri: str, database: str, collection: str) -> dict[str, str]:
+    """Options of a MongoDB collection read."""
+    return {"connection.uri": uri, "database": database, "collection": collection}
+
+
 def read_document_collection(
     spark: SparkSession, uri: str, database: str, collection: str
 ) -> DataFrame:
     """A MongoDB collection as a nested table (needs the MongoDB Spark connector).
 
-    Any DataFrame with the same nested schema, such as a Parquet export of
-    the collection, can be used in its place by every downstream job.
+    The schema is inferred from sampled documents. Any DataFrame with the
+    same nested schema, such as a Parquet export of the collection, can be
+    used in its place by every downstream job.
     """
-    return (
-        spark.read.format("mongodb")
-        .option("connection.uri", uri)
-        .option("database", database)
-        .option("collection", collection)
-        .load()
-    )
+    options = collection_options(uri, database, collection)
+    return spark.read.format("mongodb").options(**options).load()

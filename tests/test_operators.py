@@ -119,3 +119,36 @@ def test_random_split_option(spark):
     training, test = split_ratings(df, method="random")
     assert training.count() + test.count() == 1000
     assert training.join(test, ["userId", "itemId"]).count() == 0
+
+
+def test_connector_options():
+    from shoplens.sources.files import collection_options
+    from shoplens.streaming.messages import subscription_options
+
+    opts = subscription_options("broker-1:9092,broker-2:9092", ["app-events-a", "app-events-b"])
+    assert opts == {
+        "kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
+        "subscribe": "app-events-a,app-events-b",
+        "startingOffsets": "latest",
+    }
+    with pytest.raises(ValueError):
+        subscription_options("broker:9092", [])
+    assert collection_options("mongodb://host", "shop", "events")["collection"] == "events"
+
+
+def _plan(df, capsys):
+    df.explain(mode="formatted")
+    return capsys.readouterr().out
+
+
+def test_click_and_census_plans_stay_in_the_jvm(spark, small_dir, capsys):
+    from shoplens.plans import census as ce
+    from shoplens.plans import events as ev
+
+    clicks = _plan(ev.clicks(spark, small_dir), capsys)
+    assert "EqualTo(eventName,click_goodsDetails)" in clicks
+    assert "ReadSchema: struct<_id:string,time:timestamp,loginUserId:string,eventName:string,eventVariable:struct<commodity_no:string>>" in clicks
+    vectors = _plan(ce.census_feature_vectors(spark, small_dir), capsys)
+    assert "BroadcastHashJoin" in vectors and "EqualTo(file,data)" in vectors
+    for plan in (clicks, vectors):
+        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

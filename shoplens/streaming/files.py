@@ -1,7 +1,7 @@
 """Structured Streaming over text files that land in a watched folder.
 
-Each micro-batch takes the next files in modification-time order (one per
-batch by default). Lines are counted by their first space-delimited token
+Each micro-batch takes the files that arrived since the last one, oldest
+first (``files_per_batch`` caps how many). Lines are counted by their first space-delimited token
 inside ``foreachBatch``: a streaming ``groupBy`` would keep cumulative state,
 but these counts are per batch. Results are written to one folder per batch
 id with overwrite, so a batch that is redone after a failure replaces its
@@ -27,7 +27,7 @@ MAX_FILE_AGE = "36500d"
 def watch_text_files(
     spark: SparkSession,
     folder: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     since: dt.datetime | None = None,
     relative_to: str | None = None,
     line_sep: str | None = None,

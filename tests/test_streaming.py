@@ -37,13 +37,13 @@ def test_token_counts_per_file_and_restart(spark, workdir):
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
     _write_file(landing, "a.log", LOGS["a.log"], BASE)
     _write_file(landing, "b.log", LOGS["b.log"], BASE + 10)
-    lines = fs.watch_text_files(spark, landing, relative_to=landing, line_sep="\n")
+    lines = fs.watch_text_files(spark, landing, files_per_batch=1, relative_to=landing, line_sep="\n")
     fs.run_token_counts(lines, out, ck, trigger=None).awaitTermination()
     first = fs.read_batches(spark, out)
     assert first.select("batch_id").distinct().count() == 2
 
     _write_file(landing, "c.log", LOGS["c.log"], BASE + 20)
-    lines = fs.watch_text_files(spark, landing, relative_to=landing, line_sep="\n")
+    lines = fs.watch_text_files(spark, landing, files_per_batch=1, relative_to=landing, line_sep="\n")
     fs.run_token_counts(lines, out, ck, trigger=None).awaitTermination()
     result = fs.read_batches(spark, out)
     assert result.select("batch_id").distinct().count() == 3
@@ -117,7 +117,7 @@ def _write_records(folder, batches):
 def test_archive_counts_and_dedup(spark, workdir):
     incoming = os.path.join(workdir, "in")
     _write_records(incoming, MESSAGES)
-    records = ms.read_record_files(spark, incoming)
+    records = ms.read_record_files(spark, incoming, files_per_batch=1)
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
     for q in ms.run_archive_job(records, out, ck, trigger=None):
         q.awaitTermination()
@@ -131,7 +131,7 @@ def test_archive_counts_and_dedup(spark, workdir):
 def test_click_counts_and_validity(spark, workdir):
     incoming = os.path.join(workdir, "in")
     _write_records(incoming, MESSAGES)
-    records = ms.read_record_files(spark, incoming)
+    records = ms.read_record_files(spark, incoming, files_per_batch=1)
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
     ms.run_click_counts(records, out, ck, trigger=None).awaitTermination()
     counts = {(r.userCode, r.itemCode): r.clicks for r in ms.current_click_counts(spark, out).collect()}

@@ -93,13 +93,24 @@ def distinct_user_codes(events: DataFrame) -> DataFrame:
     return events.select(USER).distinct()
 
 
-def approx_distinct_users_per_event(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``eventName, users``: HyperLogLog++ estimate of signed-in users per name.
+def user_sketches(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``eventName, sketch``: a HyperLogLog sketch of the signed-in users per name.
 
-    The sketch is merged map-side, so each name costs a fixed few kilobytes
-    of shuffle whatever its volume. Missing user codes are not counted.
+    Sketches are built map-side and merged after the shuffle, so each name
+    costs a fixed few kilobytes of shuffle whatever its volume. Stored
+    sketches (say, one per day) can be merged later with ``hll_union_agg``.
+    Missing user codes are not counted.
     """
-    return events.groupBy(NAME).agg(F.approx_count_distinct(USER, rsd).alias("users"))
+    return events.groupBy(NAME).agg(F.hll_sketch_agg(USER, lg_k).alias("sketch"))
+
+
+def approx_distinct_users_per_event(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``eventName, users``: estimated distinct signed-in users per name.
+
+    With ``lg_k=14`` the relative standard error is about 0.8%.
+    """
+    sketches = user_sketches(events, lg_k)
+    return sketches.select(NAME, F.hll_sketch_estimate("sketch").alias("users"))
 
 
 def extract_clicks(events: DataFrame, name: str = CLICK_EVENT) -> DataFrame:

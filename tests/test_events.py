@@ -116,8 +116,9 @@ def test_queries_match_sql(spark, data_root, scale, query, sql):
     assert_same_rows(query(spark, data_dir), duck(data_dir), sql)
 
 
-def test_approx_distinct_within_bounds(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_approx_distinct_within_bounds(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
     got = {r.eventName: r.users for r in ev.signed_in_users_per_event(spark, data_dir).collect()}
     exact = dict(
         duck(data_dir)

@@ -101,9 +101,8 @@ def categorical_counts(clean: DataFrame) -> DataFrame:
 
 
 def vocabulary(clean: DataFrame) -> DataFrame:
-    """``column, value, slot`` over the cleaned rows, checkpointed for reuse."""
-    vocab = category_vocabulary(clean, _CAT, len(NUMERIC), CATEGORICAL)
-    return vocab.checkpoint(eager=True)
+    """``column, value, slot`` over the cleaned rows (a projection over a checkpoint)."""
+    return category_vocabulary(clean, _CAT, len(NUMERIC), CATEGORICAL)
 
 
 def feature_vectors(clean: DataFrame, vocab: DataFrame, hot: str = "one") -> DataFrame:

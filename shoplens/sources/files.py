@@ -19,14 +19,19 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | T.StructType |
 
 
 def read_csv_with_header(
-    spark: SparkSession, path: str, keep_as_text: Sequence[str] = (), multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    keep_as_text: Sequence[str] = (),
+    multiline: bool = True,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """CSV files with a header row and inferred column types.
 
     Columns named in ``keep_as_text`` are read as strings whatever their
     values look like, so codes such as ``' 42'`` or ``'007'`` keep their exact
-    text. Inference is one pass over the data; the read itself uses the
-    resulting schema.
+    text. Inference is one pass over the data (over a ``sampling_ratio``
+    share of it, for very large exports); the read itself uses the resulting
+    schema.
     """
     base = (
         spark.read.option("header", True)
@@ -34,7 +39,9 @@ def read_csv_with_header(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
-    inferred = base.option("inferSchema", True).csv(path).schema
+    inferred = (
+        base.option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path).schema
+    )
     pinned = T.StructType(
         [
             T.StructField(f.name, T.StringType(), True) if f.name in keep_as_text else f

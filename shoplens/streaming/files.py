@@ -112,6 +112,29 @@ def run_token_counts(
     return _trigger(writer, trigger).start()
 
 
+def run_batch_results(
+    stream: DataFrame,
+    compute,
+    order: list,
+    out_dir: str,
+    checkpoint: str,
+    limit: int = 100,
+    trigger: str | None = "10 seconds",
+) -> StreamingQuery:
+    """Store at most ``limit`` rows of ``compute(batch)`` per batch, first in ``order``.
+
+    ``compute`` maps a batch DataFrame to a result DataFrame; the cut is a
+    distributed top-k (``orderBy().limit()``), and each batch's rows go to
+    ``out_dir/batch_id=<id>``, replaced when the batch is redone.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(compute(batch).orderBy(*order).limit(limit), out_dir, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     """All per-batch results under ``out_dir`` with their ``batch_id``."""
     return spark.read.parquet(out_dir)

@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shoplens.streaming import files as fs
 from shoplens.streaming import messages as ms
@@ -70,6 +71,23 @@ def test_top_tokens_and_since(spark, workdir):
     assert rows == [("new.log", 1, "B", 2), ("new.log", 2, "C", 1)]
 
 
+def test_batch_results_cut_per_batch(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    _write_file(landing, "a.log", LOGS["a.log"], BASE)
+    _write_file(landing, "b.log", LOGS["b.log"], BASE + 10)
+    lines = fs.watch_text_files(spark, landing, relative_to=landing)
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    order = [F.desc("count"), F.asc("token")]
+    query = fs.run_batch_results(
+        lines, lambda b: fs.first_token_counts(b).groupBy("token").agg(F.sum("count").alias("count")),
+        order, out, ck, limit=2, trigger=None,
+    )
+    query.awaitTermination()
+    rows = sorted((r.token, r["count"]) for r in fs.read_batches(spark, out).collect())
+    assert rows == [("", 3), ("INFO", 3)]
+
+
 def _record(topic, part, offset, value, second):
     key = None if offset % 2 else b"device"
     data = None if value is None else value.encode("utf-8")

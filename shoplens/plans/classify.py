@@ -161,10 +161,16 @@ class TreesRun:
     scored: DataFrame  # label, prediction, probability
 
 
-def boosted_trees_on_stored(spark: SparkSession, path: str) -> TreesRun:
-    """Train boosted trees on stored ``(label, features)`` rows read by position."""
+def boosted_trees_on_stored(spark: SparkSession, path: str, model_path: str | None = None) -> TreesRun:
+    """Train boosted trees on stored ``(label, features)`` rows read by position.
+
+    With ``model_path`` the fitted model is saved there (refusing to
+    overwrite an existing model).
+    """
     rows = census.stored_vectors(spark, path)
     model = fit_boosted_trees(rows)
+    if model_path is not None:
+        model.write().save(model_path)
     return TreesRun(model, score_trees(model, rows))
 
 
@@ -216,7 +222,7 @@ def boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "census-vectors")
     vocab = scratch_path(spark, "census-vocabulary")
     census.prepare_features_job(census.census_parse(spark, data_dir), out, vocab)
-    return boosted_trees_on_stored(spark, out).scored
+    return boosted_trees_on_stored(spark, out, scratch_path(spark, "trees-model")).scored
 
 
 # ---------------------------------------------------------------------------

@@ -79,3 +79,18 @@ def test_queries_on_tables(spark, data_root):
     assert (settings.max_iter, settings.reg_param, settings.threshold) == (30, 0.1, 0.55)
     dense = cl.dense_labeled_vectors(spark, data_dir)
     assert dense.columns == ["point_id", "split", "label", "features"]
+
+
+def test_trees_on_stored_vectors_keep_model(spark, points, workdir):
+    from pyspark.ml.classification import GBTClassificationModel
+
+    stored = os.path.join(workdir, "stored")
+    cl.labeled_vectors(points).select("label", "features").write.parquet(stored)
+    model_path = os.path.join(workdir, "model")
+    run = cl.boosted_trees_on_stored(spark, stored, model_path)
+    reloaded = GBTClassificationModel.load(model_path)
+    assert reloaded.getNumTrees == 10 and reloaded.getOrDefault("maxDepth") == 3
+    acc = run.scored.select(((run.scored.prediction == run.scored.label).cast("double")).alias("h"))
+    share = acc.groupBy().avg("h").collect()[0][0]
+    majority = max(r["count"] for r in run.scored.groupBy("label").count().collect()) / run.scored.count()
+    assert share > majority

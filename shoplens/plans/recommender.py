@@ -5,9 +5,10 @@ ALS -> holdout error -> saved model and dictionaries -> top-k lists.
 
 Design notes for large inputs:
 
-- Clicks are counted per ``(userCode, itemCode)`` *before* the dictionaries
-  are joined, so the joins see one row per pair instead of one per click, and
-  a hot account is collapsed by the partial aggregate.
+- Clicks are counted per ``(userCode, itemCode)`` in one scan of the events,
+  before anything else: the dictionaries and the joins then work on one row
+  per pair instead of one per click, and a hot account is collapsed by the
+  partial aggregate.
 - Dictionaries assign ids ``0..n-1`` in code-point order through
   ``rank_in_order`` (range partitioning with per-partition offsets), so no
   list of codes is ever collected on the driver.
@@ -73,12 +74,20 @@ class ClickTables:
 def click_tables(events: DataFrame, stable: bool = True) -> ClickTables:
     """Dictionaries and the click-count rating table.
 
-    With ``stable`` the rating table is checkpointed so later steps reuse it.
+    Clicks are counted per ``(userCode, itemCode)`` in one scan of the events;
+    that much smaller table is checkpointed and feeds both dictionaries and
+    the ratings, so the events are read once. With ``stable`` the rating
+    table is checkpointed as well, so the split, the fit and the evaluation
+    reuse one copy.
     """
-    pairs = click_pairs(events)
-    users = code_dictionary(pairs, "userCode", "userId")
-    items = code_dictionary(pairs, "itemCode", "itemId")
-    counts = pairs.groupBy("userCode", "itemCode").agg(F.count(F.lit(1)).alias("rating"))
+    counts = (
+        click_pairs(events)
+        .groupBy("userCode", "itemCode")
+        .agg(F.count(F.lit(1)).alias("rating"))
+        .checkpoint(eager=True)
+    )
+    users = code_dictionary(counts, "userCode", "userId")
+    items = code_dictionary(counts, "itemCode", "itemId")
     ratings = (
         counts.join(users, "userCode")
         .join(items, "itemCode")

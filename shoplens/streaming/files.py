@@ -105,7 +105,8 @@ def run_token_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = first_token_counts(batch)
         if top is not None:
-            counts = top_tokens(counts, top)
+            # At most ``top`` rows per file of the batch: one output file suffices.
+            counts = top_tokens(counts, top).coalesce(1)
         write_batch(counts, out_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -3,16 +3,36 @@ store (local, HDFS, object stores) is handled the same way."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
+    """Whether ``path`` exists, asked of the path's Hadoop FileSystem.
+
+    Without a JVM gateway (a remote session) the check falls back to
+    resolving the path as a file source, which fails for a missing path.
+    """
+    jvm = getattr(spark.sparkContext, "_jvm", None) if _has_context(spark) else None
+    if jvm is None:
+        try:
+            spark.read.format("binaryFile").load(path)
+            return True
+        except AnalysisException:
+            return False
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
+def _has_context(spark: SparkSession) -> bool:
+    try:
+        spark.sparkContext
+    except Exception:
+        return False
+    return True
+
+
 SAVE_MODES = ("error", "errorifexists", "overwrite", "ignore")
 
 

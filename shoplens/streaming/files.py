@@ -83,7 +83,8 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet"
     df.write.mode("overwrite").format(fmt).save(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
+    """Process what is available and stop (``None``) or run on a processing-time interval."""
     if trigger is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -110,7 +111,7 @@ def run_token_counts(
         write_batch(counts, out_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def run_batch_results(
@@ -133,12 +134,13 @@ def run_batch_results(
         write_batch(compute(batch).orderBy(*order).limit(limit), out_dir, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All per-batch results under ``out_dir`` with their ``batch_id``."""
-    return spark.read.parquet(out_dir)
+    """All per-batch results under ``out_dir`` with their ``batch_id`` (bigint)."""
+    results = spark.read.parquet(out_dir)
+    return results.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def run_lines_to_table(lines: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -146,4 +148,4 @@ def run_lines_to_table(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
     writer = lines.writeStream.format("parquet").option("path", out_dir).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()

@@ -97,6 +97,7 @@ _CAT = [column_name(c) for c in CATEGORICAL]
 
 
 def categorical_counts(clean: DataFrame) -> DataFrame:
+    """``column, value, count`` over the cleaned rows (hyphenated column names)."""
     return category_counts(clean, _CAT, CATEGORICAL)
 
 
@@ -118,6 +119,7 @@ class CensusFeatures:
 
 
 def census_features(census: DataFrame, hot: str = "one") -> CensusFeatures:
+    """Clean, build the vocabulary and encode every kept row."""
     clean = clean_labeled(census)
     vocab = vocabulary(clean)
     return CensusFeatures(feature_vectors(clean, vocab, hot), vocab)
@@ -146,26 +148,32 @@ def _lines(spark: SparkSession, data_dir: str, file: str = "data") -> DataFrame:
 
 
 def census_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed fields of every non-empty line of the training file."""
     return parse_census_lines(_lines(spark, data_dir))
 
 
 def census_clean_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete training rows without the sampling weight, with a 0/1 label."""
     return clean_labeled(census_parse(spark, data_dir))
 
 
 def census_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every categorical value after cleaning."""
     return categorical_counts(census_clean_labeled(spark, data_dir))
 
 
 def census_category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The global slot of every categorical value."""
     return vocabulary(census_clean_labeled(spark, data_dir))
 
 
 def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled sparse vectors: raw numerics plus one-hot categorical slots."""
     return census_features(census_parse(spark, data_dir)).vectors
 
 
 def census_feature_vectors_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As the feature vectors, with each categorical slot holding 5 + its column position."""
     return census_features(census_parse(spark, data_dir), hot="position").vectors
 
 
@@ -182,6 +190,7 @@ def census_row_cap(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFra
 
 
 def census_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the training vectors and vocabulary as Parquet and read the vectors back."""
     out = scratch_path(spark, "census-vectors")
     vocab = scratch_path(spark, "census-vocabulary")
     return prepare_features_job(census_parse(spark, data_dir), out, vocab).vectors

@@ -61,6 +61,7 @@ def labeled_vectors(points: DataFrame, dimension: int = DIMENSION) -> DataFrame:
 
 
 def split_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``train`` and ``test`` points."""
     return vectors.where(F.col("split") == "train"), vectors.where(F.col("split") == "test")
 
 
@@ -74,6 +75,7 @@ def merge_overrides(estimator, *steps: Mapping[str, object]) -> dict[Param, obje
 
 
 def fit_logistic(training: DataFrame, settings: Mapping[str, object] = FIRST_FIT) -> LogisticRegressionModel:
+    """Logistic regression with the given settings (10 iterations, regularization 0.01)."""
     return LogisticRegression(**settings).fit(training)
 
 
@@ -82,6 +84,7 @@ def fit_logistic_overridden(
     base: Mapping[str, object] = FIRST_FIT,
     steps: list[Mapping[str, object]] = OVERRIDE_STEPS,
 ) -> LogisticRegressionModel:
+    """Refit with the override maps merged in order; the estimator keeps its own settings."""
     estimator = LogisticRegression(**base)
     return estimator.fit(training, merge_overrides(estimator, *steps))
 
@@ -129,6 +132,7 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def fit_boosted_trees(training: DataFrame, settings: Mapping[str, object] = TREES) -> GBTClassificationModel:
+    """Two-class boosted trees: 10 trees of depth at most 3, step size 0.3, seeded."""
     return GBTClassifier(seed=SEED, **settings).fit(training)
 
 
@@ -184,36 +188,43 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable points as (label, dense vector) rows of both splits."""
     return _vectors(spark, data_dir)
 
 
 def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and coefficients of logistic regression on the training points."""
     training, _ = split_points(_vectors(spark, data_dir))
     return coefficients_row(spark, fit_logistic(training))
 
 
 def logreg_fit_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings used and coefficients of the refit with merged overrides."""
     training, _ = split_points(_vectors(spark, data_dir))
     return settings_row(spark, fit_logistic_overridden(training))
 
 
 def logreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities and predictions of the refit model on the test points."""
     training, test = split_points(_vectors(spark, data_dir))
     return score_logistic(fit_logistic_overridden(training), test)
 
 
 def logreg_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test points the refit model predicts correctly."""
     training, test = split_points(_vectors(spark, data_dir))
     return accuracy(score_logistic(fit_logistic_overridden(training), test))
 
 
 def boosted_trees_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree predictions for the test points."""
     training, test = split_points(_vectors(spark, data_dir))
     model = fit_boosted_trees(training)
     return score_trees(model, test, "point_id").drop("probability")
 
 
 def logistic_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of class 1 and prediction for every test point (refit model)."""
     return logistic_job(load_table(spark, data_dir, POINTS_TABLE)).scored
 
 

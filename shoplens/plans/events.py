@@ -177,50 +177,62 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ugc_video_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time, user, name and payload of every ``ugc_video`` event."""
     return events_named(_events(spark, data_dir), VIDEO_EVENT)
 
 
 def user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked events per user code (missing code as one group)."""
     return events_per_user(_events(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 user codes with the most events, ranked."""
     return busiest_users(_events(spark, data_dir), 100)
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many user codes have at least 10 events."""
     return active_user_count(_events(spark, data_dir), 10)
 
 
 def users_with_ten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User codes with at least 10 events, with their counts."""
     return users_with_min_events(_events(spark, data_dir), 10)
 
 
 def event_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked events per event name."""
     return events_per_name(_events(spark, data_dir))
 
 
 def top_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent event names, ranked."""
     return top_event_names(_events(spark, data_dir), 100)
 
 
 def names_rarest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event name with its count, ranked rarest first."""
     return event_counts_ascending(_events(spark, data_dir))
 
 
 def user_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct user codes, the missing code included."""
     return distinct_user_codes(_events(spark, data_dir))
 
 
 def signed_in_users_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct signed-in users per event name."""
     return approx_distinct_users_per_event(_events(spark, data_dir))
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-detail clicks as user code, item code and time."""
     return extract_clicks(_events(spark, data_dir))
 
 
 def report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event report: busiest users, active users, top event names."""
     return event_report(_events(spark, data_dir))
 
 

@@ -40,10 +40,12 @@ def read_people(spark: SparkSession, path: str, infer_schema: bool = False) -> D
 
 
 def distinct_names(people: DataFrame) -> DataFrame:
+    """Every name once; the missing name counts as one value."""
     return people.select("name").distinct()
 
 
 def age_plus_one(people: DataFrame) -> DataFrame:
+    """``name, age_plus_one``; a missing age stays missing."""
     return people.select("name", (F.col("age") + F.lit(1)).alias("age_plus_one"))
 
 
@@ -84,22 +86,27 @@ def _people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, age and city of every line of the people file."""
     return _people(spark, data_dir)
 
 
 def people_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct names of the people file."""
     return distinct_names(_people(spark, data_dir))
 
 
 def people_age_plus_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name with its age plus one."""
     return age_plus_one(_people(spark, data_dir))
 
 
 def people_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People per age, written as JSON lines and read back."""
     return write_counts_json(people_per_age(_people(spark, data_dir)), scratch_path(spark, "ages"))
 
 
 def people_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people report; its counts per age are written as JSON lines."""
     return people_summary(_people(spark, data_dir), scratch_path(spark, "ages"))["age_counts"]
 
 

@@ -336,6 +336,7 @@ class SavedRecommender:
 
 
 def load_recommender(spark: SparkSession, path: str) -> SavedRecommender:
+    """Load a model and its two dictionaries saved by ``save_recommender``."""
     model_path, users_path, items_path = _parts(path)
     return SavedRecommender(
         ALSModel.load(model_path), spark.read.parquet(users_path), spark.read.parquet(items_path)
@@ -356,6 +357,7 @@ class TrainedClickModel:
 
 
 def train_click_model(events: DataFrame, max_iter: int = CLICK_ITERATIONS) -> TrainedClickModel:
+    """Dictionaries, ratings, an 80/20 hash split and ALS fitted on the training side."""
     tables = click_tables(events)
     training, test = split_ratings(tables.ratings)
     model = fit_als(training, max_iter=max_iter)
@@ -427,18 +429,22 @@ def _trained(spark: SparkSession, data_dir: str) -> TrainedClickModel:
 
 
 def user_code_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dictionary: clicking user codes with dense ids in code-point order."""
     return _tables(spark, data_dir).users
 
 
 def item_code_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item dictionary: clicked item codes with dense ids in code-point order."""
     return _tables(spark, data_dir).items
 
 
 def click_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per (user id, item id): the recommender's rating matrix."""
     return _tables(spark, data_dir).ratings
 
 
 def rating_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the user dictionary, item dictionary and ratings."""
     from shoplens.operators.counting import table_sizes
 
     t = _tables(spark, data_dir)
@@ -446,14 +452,17 @@ def rating_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating labelled ``training`` or ``test`` by the hash split."""
     return hash_split(_tables(spark, data_dir).ratings, ["userId", "itemId"], TRAIN_FRACTION, SEED)
 
 
 def als_fit_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and item factors of the click recommender."""
     return factors(_trained(spark, data_dir).model)
 
 
 def als_predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings scored by the recommender (unseen users and items dropped)."""
     trained = _trained(spark, data_dir)
     return score_pairs(trained.model, trained.test).select(
         "userId", "itemId", "rating", "prediction"
@@ -461,34 +470,41 @@ def als_predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root mean squared error of the recommender on held-out ratings."""
     trained = _trained(spark, data_dir)
     return rmse(score_pairs(trained.model, trained.test))
 
 
 def recommend_items_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 items for every trained user."""
     return recommend_items(_trained(spark, data_dir).model)
 
 
 def recommend_users_all_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 users for every trained item."""
     return recommend_users(_trained(spark, data_dir).model)
 
 
 def recommend_items_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 items for three chosen trained users."""
     trained = _trained(spark, data_dir)
     return recommend_items_for(trained.model, first_ids(trained.training, "userId", 3))
 
 
 def recommend_users_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 users for three chosen trained items."""
     trained = _trained(spark, data_dir)
     return recommend_users_for(trained.model, first_ids(trained.training, "itemId", 3))
 
 
 def user_recommendations_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 item lists with each user's original code attached."""
     trained = _trained(spark, data_dir)
     return with_user_codes(recommend_items(trained.model), trained.tables.users)
 
 
 def user_recommendations_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 lists flattened to (user code, position, item code, score)."""
     trained = _trained(spark, data_dir)
     t = trained.tables
     return decode_recommendations(recommend_items(trained.model), t.users, t.items)
@@ -504,6 +520,7 @@ def recommender_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_recommender_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate and save the click recommender; report sizes and error."""
     events = load_table(spark, data_dir, ev.EVENTS_TABLE)
     summary, _ = click_training_job(events, scratch_path(spark, "recommender"))
     return summary

@@ -31,11 +31,6 @@ from shoplens.session import checkpoint_dir
 _ROW_BITS = 33
 
 
-def _default_partitions(spark) -> int:
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting and setting.isdigit() else spark.sparkContext.defaultParallelism
-
-
 def _names(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -56,10 +51,11 @@ def rank_in_order(
     spark = df.sparkSession
     checkpoint_dir(spark)
     order_cols = _names(order)
-    n = partitions or _default_partitions(spark)
+    # Without an explicit count, adaptive execution sizes the range shuffle
+    # (few partitions for a small table, the configured number for a big one).
+    spread = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
     placed = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
+        spread.sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)

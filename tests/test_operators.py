@@ -10,7 +10,7 @@ from shoplens.operators.ranking import rank_in_order, top_k
 from shoplens.operators.splitting import hash_split
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 8])
 def test_rank_in_order_is_dense_and_ordered(spark, partitions):
     codes = ["10", "9", "a", "B", "", " 1", "é", "100", "1", "zz"]
     df = spark.createDataFrame([(c,) for c in codes], "code string").repartition(5)

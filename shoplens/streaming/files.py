@@ -83,6 +83,29 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet"
     df.write.mode("overwrite").format(fmt).save(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
 
+def start(
+    writer, trigger: str | None, shuffle_partitions: int | None, spark: SparkSession
+) -> StreamingQuery:
+    """Start a query with its trigger and, optionally, its own shuffle partition count.
+
+    A streaming query keeps the shuffle partition count of its first run in
+    its checkpoint: stateful operators have that many state stores for the
+    life of the checkpoint. ``shuffle_partitions`` sets it for this query
+    only; the query runs in a copy of the session taken when it starts, so
+    the caller's setting is restored right after.
+    """
+    writer = with_trigger(writer, trigger)
+    if shuffle_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(shuffle_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def with_trigger(writer, trigger: str | None):
     """Process what is available and stop (``None``) or run on a processing-time interval."""
     if trigger is None:
@@ -96,6 +119,7 @@ def run_token_counts(
     checkpoint: str,
     top: int | None = 100,
     trigger: str | None = "10 seconds",
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the per-batch first-token count, storing at most ``top`` rows per file.
 
@@ -111,7 +135,7 @@ def run_token_counts(
         write_batch(counts, out_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start(writer, trigger, shuffle_partitions, lines.sparkSession)
 
 
 def run_batch_results(
@@ -122,6 +146,7 @@ def run_batch_results(
     checkpoint: str,
     limit: int = 100,
     trigger: str | None = "10 seconds",
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Store at most ``limit`` rows of ``compute(batch)`` per batch, first in ``order``.
 
@@ -134,7 +159,7 @@ def run_batch_results(
         write_batch(compute(batch).orderBy(*order).limit(limit), out_dir, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start(writer, trigger, shuffle_partitions, stream.sparkSession)
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -143,9 +168,15 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     return results.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
-def run_lines_to_table(lines: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+def run_lines_to_table(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    shuffle_partitions: int | None = None,
+) -> StreamingQuery:
     """Append arriving lines to a Parquet table (exactly once through the sink's log)."""
     writer = lines.writeStream.format("parquet").option("path", out_dir).option(
         "checkpointLocation", checkpoint
     )
-    return with_trigger(writer, trigger).start()
+    return start(writer, trigger, shuffle_partitions, lines.sparkSession)

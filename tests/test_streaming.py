@@ -165,3 +165,16 @@ def test_click_counts_and_validity(spark, workdir):
     ms.run_topic_null_counts(records, null_out, null_ck, trigger=None).awaitTermination()
     per_topic = {r.topic: (r.records, r.null_values) for r in ms.topic_null_counts(spark, null_out).collect()}
     assert per_topic == {"t-a": (3, 1), "t-b": (3, 0)}
+
+
+def test_query_partitions_do_not_leak_into_the_session(spark, workdir):
+    incoming = os.path.join(workdir, "in")
+    _write_records(incoming, MESSAGES)
+    records = ms.read_record_files(spark, incoming)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    query = ms.run_topic_null_counts(records, out, ck, trigger=None, shuffle_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    query.awaitTermination()
+    per_topic = {r.topic: (r.records, r.null_values) for r in ms.topic_null_counts(spark, out).collect()}
+    assert per_topic == {"t-a": (3, 1), "t-b": (3, 0)}

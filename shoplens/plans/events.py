@@ -127,6 +127,42 @@ def extract_clicks(events: DataFrame, name: str = CLICK_EVENT) -> DataFrame:
     )
 
 
+def top_clicked_items(events: DataFrame, k: int = 100) -> DataFrame:
+    """``rank, itemCode, clicks, users``: the ``k`` most clicked item codes.
+
+    ``users`` counts distinct signed-in clickers. This popularity list serves
+    users the recommender has no factors for. Clicks without an item code are
+    left out; codes are kept exactly as stored. Ties go to the smaller code.
+    """
+    clicked = extract_clicks(events).where(F.col("itemCode").isNotNull())
+    # Distinct (item, user) pairs first, so no per-item user set is gathered.
+    pairs = clicked.groupBy("itemCode", "userCode").agg(F.count(F.lit(1)).alias("n"))
+    per_item = pairs.groupBy("itemCode").agg(
+        F.sum("n").alias("clicks"), F.count("userCode").alias("users")
+    )
+    order = [F.desc("clicks"), F.asc("itemCode")]
+    return top_k(per_item, order, k).select(
+        F.col("rank").cast("int"), "itemCode", "clicks", "users"
+    )
+
+
+def daily_event_volume(events: DataFrame) -> DataFrame:
+    """``day, events, users``: events and distinct signed-in users per arrival day (UTC).
+
+    Days come from ``receivedTime``, which is always set, rather than the
+    device clock. Distinct users are counted from distinct (day, user) pairs,
+    so no day's user set is gathered in one place.
+    """
+    # Whole days since the epoch, so the UTC day does not depend on the session time zone.
+    epoch_day = F.floor(F.unix_micros("receivedTime") / F.lit(86_400_000_000)).cast("int")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), epoch_day)
+    dated = events.select(day.alias("day"), USER)
+    per_user = dated.groupBy("day", USER).agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("day").agg(
+        F.sum("n").alias("events"), F.count(USER).alias("users")
+    )
+
+
 def event_report(events: DataFrame, k: int = 100, min_events: int = 10) -> DataFrame:
     """The event report as one table ``section, rank, key, count``.
 
@@ -231,6 +267,16 @@ def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_clicks(_events(spark, data_dir))
 
 
+def most_clicked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most clicked item codes with their clicks and distinct clickers."""
+    return top_clicked_items(_events(spark, data_dir), 100)
+
+
+def events_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct signed-in users per arrival day."""
+    return daily_event_volume(_events(spark, data_dir))
+
+
 def report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event report: busiest users, active users, top event names."""
     return event_report(_events(spark, data_dir))
@@ -292,6 +338,23 @@ SELECT _id, loginUserId AS userCode, eventVariable.commodity_no AS itemCode, "ti
 FROM custom_events WHERE eventName = 'click_goodsDetails'
 """
 
+TOP_CLICKED_ITEMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY clicks DESC, itemCode) AS INTEGER) AS rank,
+       itemCode, clicks, users
+FROM (SELECT eventVariable.commodity_no AS itemCode, count(*) AS clicks,
+             count(DISTINCT loginUserId) AS users
+      FROM custom_events
+      WHERE eventName = 'click_goodsDetails' AND eventVariable.commodity_no IS NOT NULL
+      GROUP BY 1)
+ORDER BY rank LIMIT 100
+"""
+
+DAILY_EVENT_VOLUME_SQL = """
+SELECT CAST(timezone('UTC', receivedTime) AS DATE) AS day, count(*) AS events,
+       count(DISTINCT loginUserId) AS users
+FROM custom_events GROUP BY 1
+"""
+
 EVENT_REPORT_SQL = """
 WITH per_user AS (SELECT loginUserId, count(*) AS c FROM custom_events GROUP BY loginUserId),
      per_name AS (SELECT eventName, count(*) AS c FROM custom_events GROUP BY eventName)

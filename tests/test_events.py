@@ -89,6 +89,13 @@ def test_report_sections(odd_events):
     assert by[("top_event_names", 1)] == ("click_goodsDetails", 5)
 
 
+def test_popular_items_and_daily_volume(odd_events):
+    items = [(r["rank"], r.itemCode, r.clicks, r.users) for r in ev.top_clicked_items(odd_events, 3).collect()]
+    assert sorted(items) == [(1, "", 1, 1), (2, " 1001", 1, 1), (3, "1001", 1, 1)]
+    days = ev.daily_event_volume(odd_events.withColumn("receivedTime", odd_events.time)).collect()
+    assert [(str(r.day), r.events, r.users) for r in days] == [("2026-11-01", 10, 4)]
+
+
 def test_approx_distinct_is_zero_without_users(odd_events):
     got = {r.eventName: r.users for r in ev.approx_distinct_users_per_event(odd_events).collect()}
     assert got["ugc_video "] == 0 and got["ugc_video"] == 1
@@ -106,6 +113,8 @@ CASES = [
     (ev.user_codes, ev.DISTINCT_USER_CODES_SQL),
     (ev.clicks, ev.CLICKS_SQL),
     (ev.report, ev.EVENT_REPORT_SQL),
+    (ev.most_clicked_items, ev.TOP_CLICKED_ITEMS_SQL),
+    (ev.events_per_day, ev.DAILY_EVENT_VOLUME_SQL),
 ]
 
 

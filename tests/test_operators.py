@@ -152,3 +152,13 @@ def test_click_and_census_plans_stay_in_the_jvm(spark, small_dir, capsys):
     assert "BroadcastHashJoin" in vectors and "EqualTo(file,data)" in vectors
     for plan in (clicks, vectors):
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from shoplens.session import checkpoint_dir, scratch_path
+
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    folder = checkpoint_dir(spark)
+    assert configured and configured.rstrip("/").split("/")[-1] in folder
+    a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert a != b and a.startswith(folder.rstrip("/"))

@@ -267,3 +267,22 @@ def test_picked_users_and_row_cap(spark, data_root):
     from collections import Counter
 
     assert not Counter(capped) - Counter(parsed)
+
+
+def test_encoding_without_broadcast_gives_the_same_vectors(census_rows, monkeypatch, capsys):
+    from shoplens.operators import vectors
+
+    broadcast = ce.census_features(census_rows)
+    expected = sorted((r.label, tuple(r.features.toArray())) for r in broadcast.vectors.collect())
+    monkeypatch.setattr(vectors, "BROADCAST_LIMIT_BYTES", 0)
+    spark = census_rows.sparkSession
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = ce.feature_vectors(ce.clean_labeled(census_rows), broadcast.vocabulary)
+        shuffled.explain()
+        plan = capsys.readouterr().out
+        got = sorted((r.label, tuple(r.features.toArray())) for r in shuffled.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert got == expected

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -178,3 +179,29 @@ def test_query_partitions_do_not_leak_into_the_session(spark, workdir):
     query.awaitTermination()
     per_topic = {r.topic: (r.records, r.null_values) for r in ms.topic_null_counts(spark, out).collect()}
     assert per_topic == {"t-a": (3, 1), "t-b": (3, 0)}
+
+
+class _Stop(RuntimeError):
+    """Raised to stop a query while a batch is half written."""
+
+
+def test_archive_redoes_an_unfinished_batch(spark, workdir):
+    incoming = os.path.join(workdir, "in")
+    _write_records(incoming, MESSAGES)
+    out, ck = os.path.join(workdir, "archive"), os.path.join(workdir, "ck")
+    records = ms.read_record_files(spark, incoming, files_per_batch=1)
+    values = ms.message_values(ms.distinct_records(records))
+
+    def stop_in_second_batch(batch, batch_id):
+        if batch_id == 1:
+            ms.archive_batch(batch.limit(1), out, batch_id)
+            raise _Stop("stopped while writing batch 1")
+        ms.archive_batch(batch, out, batch_id)
+
+    writer = values.writeStream.foreachBatch(stop_in_second_batch).option("checkpointLocation", ck)
+    with pytest.raises(Exception):
+        fs.start(writer, None, 2, spark).awaitTermination()
+
+    ms.run_archive(records, out, ck, trigger=None, shuffle_partitions=2).awaitTermination()
+    archived = sorted((r.topic, r.offset) for r in ms.read_archive(spark, out).collect())
+    assert archived == [("t-a", 1), ("t-a", 3), ("t-b", 5), ("t-b", 6), ("t-b", 7)]

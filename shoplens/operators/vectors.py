@@ -128,8 +128,11 @@ def encode_features(
     labels = list(names or categorical)
     blocks = vocabulary_blocks(vocab, labels)
     rows = df
-    index_cols = []
+    index_cols, hot_cols, sizes = [], [], []
     for col, name, start, size in zip(categorical, labels, blocks.starts, blocks.sizes):
+        if size == 0:
+            # A column without any vocabulary value owns no slot.
+            continue
         idx = f"_{col}_idx"
         lookup = vocab.where(F.col("column") == F.lit(name)).select(
             F.col("value").alias(f"_{col}_value"), (F.col("slot") - F.lit(start)).alias(idx)
@@ -140,14 +143,17 @@ def encode_features(
         # Unknown values get the index one past the block, which the encoder drops.
         rows = rows.withColumn(idx, F.coalesce(F.col(idx), F.lit(size)).cast("double"))
         index_cols.append(idx)
-
-    hot_cols = [f"_{c}_hot" for c in categorical]
-    spark = df.sparkSession
-    maxima = spark.createDataFrame([tuple(float(max(s - 1, 0)) for s in blocks.sizes)], index_cols)
-    encoder = OneHotEncoder(
-        inputCols=index_cols, outputCols=hot_cols, handleInvalid="keep", dropLast=True
-    ).fit(maxima)
-    encoded = encoder.transform(rows)
+        hot_cols.append(f"_{col}_hot")
+        sizes.append(size)
+
+    encoded = rows
+    if index_cols:
+        spark = df.sparkSession
+        maxima = spark.createDataFrame([tuple(float(s - 1) for s in sizes)], index_cols)
+        encoder = OneHotEncoder(
+            inputCols=index_cols, outputCols=hot_cols, handleInvalid="keep", dropLast=True
+        ).fit(maxima)
+        encoded = encoder.transform(rows)
     num_cols = [f"_{c}_num" for c in numeric]
     for c, n in zip(numeric, num_cols):
         encoded = encoded.withColumn(n, F.col(c).cast("double"))
@@ -156,7 +162,7 @@ def encode_features(
     if hot == "position":
         scale = [1.0] * len(numeric)
         for i, size in enumerate(blocks.sizes):
-            scale += [float(len(numeric) + i)] * size
+            scale += [float(len(numeric) + i)] * size  # empty blocks add nothing
         product = ElementwiseProduct(
             scalingVec=Vectors.dense(scale), inputCol="_features", outputCol="_scaled"
         )

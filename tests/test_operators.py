@@ -162,3 +162,12 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     assert configured and configured.rstrip("/").split("/")[-1] in folder
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(folder.rstrip("/"))
+
+
+def test_encode_features_with_an_empty_block(spark):
+    from shoplens.operators.vectors import encode_features
+
+    rows = spark.createDataFrame([(1.0, 3, "a", "x"), (0.0, 4, "b", "y")], "y double, n int, c1 string, c2 string")
+    vocab = spark.createDataFrame([("c1", "a", 1), ("c1", "b", 2)], "column string, value string, slot int")
+    got = sorted((r.label, list(r.features.toArray())) for r in encode_features(rows, ["n"], ["c1", "c2"], vocab, label_col="y").collect())
+    assert got == [(0.0, [4.0, 0.0, 1.0]), (1.0, [3.0, 1.0, 0.0])]

@@ -286,3 +286,17 @@ def test_encoding_without_broadcast_gives_the_same_vectors(census_rows, monkeypa
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan
     assert got == expected
+
+
+def test_parsing_does_not_depend_on_ansi_mode(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    con = duck(data_dir)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(rt.rating_lines_parse_lenient(spark, data_dir), con, rt.PARSE_LENIENT_SQL)
+        assert_same_rows(rt.rating_lines_quarantine(spark, data_dir), con, rt.QUARANTINE_SQL)
+        assert_same_rows(ce.census_parse(spark, data_dir), con, ce.PARSE_SQL)
+        assert_same_rows(pp.people_read(spark, data_dir), con, pp.PEOPLE_SQL)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

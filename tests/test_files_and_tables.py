@@ -300,3 +300,49 @@ def test_parsing_does_not_depend_on_ansi_mode(spark, data_root):
         assert_same_rows(pp.people_read(spark, data_dir), con, pp.PEOPLE_SQL)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("hot", ["one", "position"])
+def test_census_vectors_match_sql_on_tables(spark, data_root, scale, hot):
+    from collections import Counter
+
+    data_dir = os.path.join(data_root, scale)
+    con = duck(data_dir)
+    slots = {(c, v): s for c, v, s in con.execute(ce.VOCABULARY_SQL).fetchall()}
+    width = 5 + len(slots)
+    clean = con.execute(ce.CLEAN_SQL).fetchdf()
+    expected = Counter()
+    for row in clean.itertuples(index=False):
+        values = [0.0] * width
+        for i, name in enumerate(ce.NUMERIC):
+            values[i] = float(getattr(row, ce.column_name(name)))
+        for i, name in enumerate(ce.CATEGORICAL):
+            values[slots[(name, getattr(row, ce.column_name(name)))]] = 1.0 if hot == "one" else 5.0 + i
+        expected[(float(row.indexed_label), tuple(values))] += 1
+    query = ce.census_feature_vectors if hot == "one" else ce.census_feature_vectors_position
+    got = Counter((r.label, tuple(r.features.toArray())) for r in query(spark, data_dir).collect())
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_census_test_vectors_match_sql_on_tables(spark, data_root, scale):
+    from collections import Counter
+
+    data_dir = os.path.join(data_root, scale)
+    con = duck(data_dir)
+    slots = {(c, v): s for c, v, s in con.execute(ce.VOCABULARY_SQL).fetchall()}
+    width = 5 + len(slots)
+    test_clean = ce.CLEAN_SQL.replace("WHERE file = 'data'", "WHERE file = 'test'")
+    expected = Counter()
+    for row in con.execute(test_clean).fetchdf().itertuples(index=False):
+        values = [0.0] * width
+        for i, name in enumerate(ce.NUMERIC):
+            values[i] = float(getattr(row, ce.column_name(name)))
+        for name in ce.CATEGORICAL:
+            slot = slots.get((name, getattr(row, ce.column_name(name))))
+            if slot is not None:
+                values[slot] = 1.0
+        expected[(float(row.indexed_label), tuple(values))] += 1
+    got = Counter((r.label, tuple(r.features.toArray())) for r in ce.census_test_vectors(spark, data_dir).collect())
+    assert got == expected

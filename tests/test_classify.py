@@ -119,3 +119,26 @@ def test_overridden_logistic_accuracy_at_scale(spark, data_root):
     # 0.85 holds on the larger table; the 211 test points of sf0.01 give 0.806.
     row = cl.logreg_accuracy(spark, os.path.join(data_root, "sf0.1")).collect()[0]
     assert row.accuracy >= 0.85
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dense_vectors_and_scores_on_tables(spark, data_root, scale):
+    from collections import Counter
+
+    from helpers import duck
+
+    data_dir = os.path.join(data_root, scale)
+    rows = duck(data_dir).execute(cl.USABLE_POINTS_SQL).fetchall()
+    expected = Counter((p, s, lab, tuple(f)) for p, s, lab, f in rows)
+    dense = cl.dense_labeled_vectors(spark, data_dir).collect()
+    got = Counter((r.point_id, r.split, r.label, tuple(r.features.toArray())) for r in dense)
+    assert got == expected
+
+    training, test = cl.split_points(cl._vectors(spark, data_dir))
+    model = cl.fit_logistic_overridden(training)
+    w, b = model.coefficients.toArray(), model.intercept
+    feats = {r.point_id: r.features.toArray() for r in test.collect()}
+    scored = cl.logreg_predict(spark, data_dir).collect()
+    assert {r.point_id for r in scored} == set(feats)
+    for r in scored:
+        assert r.p1 == pytest.approx(1.0 / (1.0 + math.exp(-(b + float(w @ feats[r.point_id])))), rel=1e-6)

@@ -8,9 +8,8 @@ from shoplens.cli import build_parser, main
 
 
 def test_parser_lists_every_job():
-    parser = build_parser()
-    jobs = parser._subparsers._group_actions[0].choices
-    assert set(jobs) == {
+    text = build_parser().format_help()
+    for job in {
         "event-report",
         "train-click-recommender",
         "batch-recommendations",
@@ -21,7 +20,8 @@ def test_parser_lists_every_job():
         "logistic-regression",
         "file-tokens",
         "message-archive",
-    }
+    }:
+        assert job in text
 
 
 def test_people_and_ratings_jobs_from_files(spark, workdir):

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shoplens.catalog import load_table
 from shoplens.operators.counting import one_row
 from shoplens.operators.ranking import rank_in_order
-from shoplens.operators.splitting import hash_split
+from shoplens.operators.splitting import hash_split, split_sides
 from shoplens.plans import events as ev
 from shoplens.session import checkpoint_dir, scratch_path
 from shoplens.sources.paths import check_save_targets
@@ -117,10 +117,7 @@ def split_ratings(
         return training, test
     if method != "hash":
         raise ValueError(f"unknown split method {method!r}")
-    sided = hash_split(ratings, list(keys), train_fraction, seed)
-    training = sided.where(F.col("side") == "training").drop("side")
-    test = sided.where(F.col("side") == "test").drop("side")
-    return training, test
+    return split_sides(ratings, list(keys), train_fraction, seed)
 
 
 # ---------------------------------------------------------------------------

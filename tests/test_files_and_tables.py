@@ -346,3 +346,13 @@ def test_census_test_vectors_match_sql_on_tables(spark, data_root, scale):
         expected[(float(row.indexed_label), tuple(values))] += 1
     got = Counter((r.label, tuple(r.features.toArray())) for r in ce.census_test_vectors(spark, data_dir).collect())
     assert got == expected
+
+
+def test_json_lines_reader_infers_or_takes_a_schema(spark, workdir):
+    path = os.path.join(workdir, "people.jsonl")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"name": "Ana", "age": 30}\n{"name": "Bo", "city": "Porto"}\n')
+    inferred = files.read_json_lines(spark, path)
+    assert sorted(inferred.columns) == ["age", "city", "name"]
+    declared = files.read_json_lines(spark, path, "name string, age bigint")
+    assert sorted(tuple(r) for r in declared.collect()) == [("Ana", 30), ("Bo", None)]

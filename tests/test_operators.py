@@ -81,6 +81,10 @@ def test_json_container_check(spark):
         '"ok"': (False, False),
         "null": (False, False),
         '{"a":1}{"b":2}': (False, False),
+        "{}]": (False, False),
+        '{"a":1}] tail': (False, False),
+        "[1]}": (False, False),
+        "[] ,": (False, False),
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "v string")
     rows = df.select(

@@ -1,0 +1 @@
+"""Column expressions: delimited fields, strict numbers, first tokens and JSON checks."""

@@ -23,6 +23,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -74,6 +75,12 @@ class ByteEncoder:
         return b"".join(map(known.__getitem__, parts))
 
 
+@lru_cache(maxsize=1)
+def _loaded(ranks_file: str) -> ByteEncoder:
+    """The encoder of this worker process, with the words it remembers from earlier tasks."""
+    return ByteEncoder(ranks_file)
+
+
 def token_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode each whole text, end it with ``END_ID`` and cut it if it exceeds ``capacity`` tokens.
 
@@ -82,7 +89,7 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQUE
     ranks_file = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = ByteEncoder(ranks_file)
+        encode = _loaded(ranks_file)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []

@@ -16,8 +16,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,13 +30,25 @@ from shoplens.catalog import load_table
 
 DROPOUT = 0.1
 #: Documents are dealt by id into this many variants, each with its own skipped merges.
-VARIANTS = 4
-_CACHED_WORDS = 300_000
+VARIANTS = 2
+#: Words remembered by one worker (about 200 bytes each).
+_CACHED_WORDS = 1_000_000
 _SPACE = "▁"
 # No piece holds a space after another character, so parts can be encoded alone.
 _parts = re.compile(r" *[^ ]+| +").findall
 
 
+class _Remembered(dict):
+    """Bytes of each part of a text, computed when the part is first met."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        self[part] = known = self._encode(part)
+        return known
+
+
 class SubwordModel:
     """The pieces of a SentencePiece BPE model with encoding by agenda and decoding."""
 
@@ -58,75 +72,89 @@ class SubwordModel:
                 self._decoded.append(b"")
             else:
                 self._ids[piece] = i
-                self._scores[piece] = model.get_score(i)
+                self._scores[piece] = -model.get_score(i)
                 self._decoded.append(piece.replace(_SPACE, " ").encode())
-        self._known: dict[tuple[int, str], bytes] = {}
+        self._known: dict[int, _Remembered] = {}
 
     def segment(self, word: str, variant: int = 0) -> list[str]:
         """Pieces of one part of a text; parts are merged in the order of the model's scores."""
-        pieces = [_SPACE if c == " " else "\0" + c if c == _SPACE else c for c in word]
-        n = len(pieces)
-        before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-        scores, limit = self._scores, self._limit
-        agenda: list[tuple[float, int, str]] = []
-
-        def offer(left: int, right: int) -> None:
-            merged = pieces[left] + pieces[right]
-            score = scores.get(merged)
+        pieces = ["\0" + c if c == _SPACE else c for c in word]
+        if word[0] == " ":
+            pieces = [_SPACE if c == " " else c for c in pieces]
+        score_of, push, pop = self._scores.get, heapq.heappush, heapq.heappop
+        agenda = []
+        for i, merged in enumerate(map(str.__add__, pieces, pieces[1:])):
+            score = score_of(merged)
             if score is not None:
-                heapq.heappush(agenda, (-score, left, merged))
-
-        for i in range(n - 1):
-            offer(i, i + 1)
+                agenda.append((score, i, merged))
+        heapq.heapify(agenda)
+        before, after = list(range(-1, len(pieces) - 1)), [*range(1, len(pieces)), -1]
+        limit = self._limit
         key = zlib.crc32(f"{self._seed} {variant} {word}".encode("utf-8", "surrogatepass")) if limit else 0
         while agenda:
-            _, left, merged = heapq.heappop(agenda)
+            _, left, merged = pop(agenda)
             right = after[left]
-            if right < 0 or not pieces[left] or pieces[left] + pieces[right] != merged:
+            own = pieces[left]
+            if right < 0 or not own or len(own) + len(pieces[right]) != len(merged) or own + pieces[right] != merged:
                 continue
-            if limit and zlib.crc32(b"%d %d" % (left, len(merged)), key) < limit:
+            if limit and (key ^ (left << 8 | len(merged)) * 0x9E3779B1) * 0x85EBCA6B >> 8 & 0xFFFFFFFF < limit:
                 continue
             pieces[left], pieces[right] = merged, ""
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-                offer(left, after[left])
-            if before[left] >= 0:
-                offer(before[left], left)
+            after[left] = right = after[right]
+            if right >= 0:
+                before[right] = left
+                both = merged + pieces[right]
+                score = score_of(both)
+                if score is not None:
+                    push(agenda, (score, left, both))
+            left = before[left]
+            if left >= 0:
+                both = pieces[left] + merged
+                score = score_of(both)
+                if score is not None:
+                    push(agenda, (score, left, both))
         return [p for p in pieces if p]
 
     def _encode_part(self, word: str, variant: int) -> bytes:
-        ids: list[int] = []
-        for piece in self.segment(word, variant):
-            known = self._ids.get(piece)
-            if known is None:
-                ids.extend(self._bytes[b] for b in piece.lstrip("\0").encode("utf-8", "surrogatepass") or b"\0")
-            else:
-                ids.append(known)
-        return np.array(ids, dtype="<i4").tobytes()
+        pieces = self.segment(word, variant)
+        ids = list(map(self._ids.get, pieces))
+        if None in ids:
+            ids = []
+            for piece in pieces:
+                known = self._ids.get(piece)
+                spelled = piece.lstrip("\0").encode("utf-8", "surrogatepass") or b"\0"
+                ids.extend([known] if known is not None else [self._bytes[b] for b in spelled])
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str, variant: int = 0) -> np.ndarray:
         """Ids of a whole text, which is read as if one space stood before it."""
         if not text:
             return np.zeros(0, dtype="<i4")
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        parts = [(variant, part) for part in _parts(" " + text)]
-        for part in set(parts).difference(known):
-            known[part] = self._encode_part(part[1], variant)
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype="<i4")
+        if sum(map(len, self._known.values())) > _CACHED_WORDS:
+            self._known.clear()
+        if variant not in self._known:
+            self._known[variant] = _Remembered(lambda part: self._encode_part(part, variant))
+        text = " " + text
+        # Between single spaces the parts are the plain words.
+        parts = _parts(text) if "  " in text else [" " + word for word in text[1:].split(" ")]
+        return np.frombuffer(b"".join(map(self._known[variant].__getitem__, parts)), dtype="<i4")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``encode`` was given."""
         return b"".join(map(self._decoded.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+@lru_cache(maxsize=1)
+def _loaded(model_file: str, dropout: float, seed: int) -> SubwordModel:
+    """The model of this worker process, with the words it remembers from earlier tasks."""
+    return SubwordModel(model_file, dropout, seed)
+
+
 def encode_documents(documents: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """Per document: doc_id, ``ids``, their number and whether they decode to the text."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = SubwordModel(model_file, dropout, seed)
+        model = _loaded(model_file, dropout, seed)
         for batch in batches:
             texts = [text or "" for text in batch["text"]]
             ids = [model.encode(t, v) for t, v in zip(texts, batch["variant"], strict=True)]
@@ -147,7 +175,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` (with an ``ids`` column) with the decoded ``text``."""
 
     def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = SubwordModel(model_file)
+        model = _loaded(model_file, DROPOUT, 0)
         for column in columns:
             yield pd.Series([model.decode([] if ids is None else ids) for ids in column], dtype=object)
 

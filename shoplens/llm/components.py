@@ -8,33 +8,28 @@ from pyspark.sql import functions as F
 from shoplens.session import checkpoint_dir
 
 
-def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Point the neighbours of every node (only its larger ones, or only its smaller ones) to its least neighbour."""
-    around = edges if not larger_only else edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = around.join(least, "a")
-    if larger_only:
-        pointed = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        pointed = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least"))
-    return pointed.where("a <> b").distinct()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is named by its least node.
 
-    Alternates two steps that hang nodes closer to the least node they know, so
-    the number of rounds grows with the logarithm of the longest path. Each round
-    is checkpointed, and hubs are aggregated before they are shuffled.
+    Every round hangs a node and its smaller neighbours under the least of them,
+    then replaces each parent by the parent's parent, so long paths shrink by half.
+    Hubs are aggregated before they are shuffled, and each step is checkpointed.
     """
     checkpoint_dir(edges.sparkSession)
     current = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
     while True:
-        current = _stars(_stars(current, True), False).checkpoint()
-        found = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
+        least = current.groupBy("a").agg(F.min("b").alias("least"))
+        hung = (
+            current.join(least, "a")
+            .select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+            .where("a <> b")
+            .distinct()
+            .checkpoint()
+        )
+        parents = hung.groupBy("a").agg(F.min("b").alias("parent"), (F.max("b") > F.min("b")).alias("torn"))
+        raised = hung.join(parents.select(F.col("a").alias("b"), "parent"), "b", "left").checkpoint()
+        if not raised.where("parent is not null").head(1) and not parents.where("torn").head(1):
             break
-        state = found
-    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+        current = raised.select("a", F.coalesce("parent", "b").alias("b")).distinct()
+    roots = hung.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return hung.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

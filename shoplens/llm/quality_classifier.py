@@ -43,6 +43,7 @@ _CLASSES = {
 _CLASS_OF = np.zeros((256, len(_CLASSES)))
 for _i, _members in enumerate(_CLASSES.values()):
     _CLASS_OF[list(_members), _i] = 1
+_STATISTICS = len(_CLASSES) + 6
 
 
 def text_statistics(texts: Sequence[str | None]) -> np.ndarray:
@@ -60,7 +61,7 @@ def text_statistics(texts: Sequence[str | None]) -> np.ndarray:
                 np.log1p(len(data)), np.log1p(n), len(data) / max(n, 1), *shares,
                 len(repeats) / max(n, 1), repeats.max(initial=0) / max(n, 1), len(set(lines)) / len(lines),
             ])
-    return np.array(rows, dtype=float).reshape(len(texts), len(_CLASSES) + 6)
+    return np.array(rows, dtype=float).reshape(len(texts), _STATISTICS)
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int = M
         .select("doc_id", "quality", statistics("text").alias("x"))
         .toPandas()
     )
-    x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), -1)
+    x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), _STATISTICS)
     order = np.lexsort([*x.T, rows["quality"], rows["doc_id"]])
     return fit_trees(x[order], rows["quality"].to_numpy(dtype=float)[order])
 

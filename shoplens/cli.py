@@ -130,7 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--watch", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoint", required=True)
-    p.add_argument("--top", type=int, default=100)
+    p.add_argument("--top", type=int, help="keep only so many tokens per file")
     p.add_argument("--files-per-batch", type=int)
     p.add_argument("--trigger", default="10 seconds")
     p.add_argument("--once", action="store_true")

@@ -224,8 +224,12 @@ def boosted_trees_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of class 1 and prediction for every test point (refit model)."""
-    return logistic_job(load_table(spark, data_dir, POINTS_TABLE)).scored
+    """Probability of class 1 and prediction for every test point; the accuracy is written beside them."""
+    run = logistic_job(load_table(spark, data_dir, POINTS_TABLE))
+    out = scratch_path(spark, "logistic-scores")
+    run.accuracy.write.parquet(f"{out}/accuracy")
+    run.scored.write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
 
 
 def boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:

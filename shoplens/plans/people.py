@@ -1,8 +1,8 @@
 """Summaries of a JSON-lines file of people (``name``, ``age``, sometimes ``city``).
 
-Lines are parsed with ``from_json`` against the people schema, the same
-schema Spark infers for such a file; a field missing from a line is null and a
-line that is not a JSON object gives a row of nulls. Parsing the lines as a
+The schema is inferred from the lines in one aggregation, then every line is
+parsed with it; a field missing from a line is null and a line that is not
+exactly one JSON object gives a row of nulls. Parsing the lines as a
 column keeps the job a single scan that Catalyst can prune, whether the
 lines come from a text file or from a table that already holds them.
 """
@@ -11,21 +11,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.catalog import load_table
+from shoplens.functions.json import is_json_object
 from shoplens.operators.counting import group_count
 from shoplens.session import scratch_path
 from shoplens.sources.files import write_json_lines
 
 PEOPLE_TABLE = "people_lines"
-PEOPLE_SCHEMA = "name string, age bigint, city string"
+PEOPLE_FIELDS = {"name": "string", "age": "bigint", "city": "string"}
+
+
+def infer_fields(lines: DataFrame, line_col: str = "value") -> dict[str, str]:
+    """Name and type of every field that the lines' JSON objects hold."""
+    whole = F.when(is_json_object(F.col(line_col)), F.try_parse_json(F.col(line_col)))
+    found = lines.agg(F.schema_of_variant_agg(whole)).first()[0] or ""
+    if not found.startswith("OBJECT<"):
+        return {}
+    fields = T._parse_datatype_string("STRUCT" + found[len("OBJECT"):].replace("OBJECT<", "STRUCT<").replace("VOID", "STRING"))
+    return {f.name: f.dataType.simpleString() for f in fields}
 
 
 def parse_people(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """``name, age, city`` of every line, repeats kept, invalid lines as nulls."""
-    return lines.select(F.from_json(F.col(line_col), PEOPLE_SCHEMA).alias("p")).select(
-        "p.name", "p.age", "p.city"
-    )
+    found = infer_fields(lines, line_col)
+    # Fields that no line holds are null columns of the usual type.
+    schema = ", ".join(f"{name} {found.get(name, usual)}" for name, usual in PEOPLE_FIELDS.items())
+    whole = F.when(is_json_object(F.col(line_col)), F.col(line_col))
+    return lines.select(F.from_json(whole, schema).alias("p")).select("p.name", "p.age", "p.city")
 
 
 def read_people(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
@@ -65,15 +79,20 @@ def people_summary(people: DataFrame, out_path: str) -> dict[str, DataFrame]:
     """The people report: names, distinct names, age plus one and counts per age.
 
     The counts per age are written to ``out_path`` as JSON lines (a null age
-    becomes an object without ``age``), replacing earlier output.
+    becomes an object without ``age``), replacing earlier output. The other
+    lists are written beside it, as ``<out_path>-names`` and so on.
     """
-    counts = write_counts_json(people_per_age(people), out_path)
-    return {
+    lists = {
         "names": people.select("name", "age"),
         "distinct_names": distinct_names(people),
         "age_plus_one": age_plus_one(people),
-        "age_counts": counts,
     }
+    written = {}
+    for name, rows in lists.items():
+        path = f"{out_path.rstrip('/')}-{name.replace('_', '-')}"
+        rows.write.mode("overwrite").parquet(path)
+        written[name] = people.sparkSession.read.parquet(path)
+    return written | {"age_counts": write_counts_json(people_per_age(people), out_path)}
 
 
 # ---------------------------------------------------------------------------

@@ -34,6 +34,7 @@ from shoplens.operators.ranking import rank_in_order
 from shoplens.operators.splitting import hash_split, split_sides
 from shoplens.plans import events as ev
 from shoplens.session import checkpoint_dir, scratch_path
+from shoplens.sources.sql import sql_over_tables
 from shoplens.sources.paths import check_save_targets
 
 # Settings of the click recommender: explicit feedback on click counts.
@@ -427,12 +428,37 @@ def _trained(spark: SparkSession, data_dir: str) -> TrainedClickModel:
 
 def user_code_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dictionary: clicking user codes with dense ids in code-point order."""
-    return _tables(spark, data_dir).users
+    return code_dictionary(click_pairs(load_table(spark, data_dir, ev.EVENTS_TABLE)), "userCode", "userId")
 
 
 def item_code_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item dictionary: clicked item codes with dense ids in code-point order."""
-    return _tables(spark, data_dir).items
+    return code_dictionary(click_pairs(load_table(spark, data_dir, ev.EVENTS_TABLE)), "itemCode", "itemId")
+
+
+FAVORITE_ITEM_QUESTION = """
+WITH counted AS (
+  SELECT u.userId, u.userCode, i.itemId, i.itemCode, count(*) AS clicks
+  FROM {logs} l JOIN {users} u ON l.userCode = u.userCode JOIN {items} i ON l.itemCode = i.itemCode
+  GROUP BY u.userId, u.userCode, i.itemId, i.itemCode
+)
+SELECT userId, userCode, best.itemId, best.itemCode, best.clicks
+FROM (SELECT userId, userCode, max_by(struct(itemId, itemCode, clicks), struct(clicks, -itemId)) AS best
+      FROM counted GROUP BY userId, userCode)
+"""
+
+
+def ask_clicks(events: DataFrame, question: str) -> DataFrame:
+    """Answer SQL text over the tables ``{logs}``, ``{users}`` and ``{items}`` made from click events."""
+    logs = ev.extract_clicks(events).where("userCode is not null and itemCode is not null")
+    users = code_dictionary(logs, "userCode", "userId")
+    items = code_dictionary(logs, "itemCode", "itemId")
+    return sql_over_tables(events.sparkSession, question, logs=logs, users=users, items=items)
+
+
+def favorite_items_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item that each user clicks most, asked in SQL."""
+    return ask_clicks(load_table(spark, data_dir, ev.EVENTS_TABLE), FAVORITE_ITEM_QUESTION)
 
 
 def click_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -553,6 +579,15 @@ SELECT itemCode, CAST(dense_rank() OVER (ORDER BY itemCode) - 1 AS INTEGER) AS i
 FROM (SELECT DISTINCT itemCode FROM ({CLICK_PAIRS_SQL}))
 """
 
+FAVORITE_ITEMS_SQL = f"""
+SELECT userId, userCode, itemId, itemCode, clicks FROM (
+  SELECT u.userId, userCode, i.itemId, itemCode, count(*) AS clicks,
+         row_number() OVER (PARTITION BY userCode ORDER BY count(*) DESC, i.itemId) AS place
+  FROM ({CLICK_PAIRS_SQL}) c JOIN ({USER_CODE_INDEX_SQL}) u USING (userCode)
+  JOIN ({ITEM_CODE_INDEX_SQL}) i USING (itemCode) GROUP BY ALL)
+WHERE place = 1
+"""
+
 CLICK_RATINGS_SQL = f"""
 SELECT u.userId, i.itemId, count(*) AS rating
 FROM ({CLICK_PAIRS_SQL}) c

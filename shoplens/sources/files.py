@@ -22,14 +22,15 @@ def read_csv_with_header(
     spark: SparkSession,
     path: str,
     keep_as_text: Sequence[str] = (),
-    multiline: bool = True,
+    multiline: bool = False,
     sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """CSV files with a header row and inferred column types.
 
     Columns named in ``keep_as_text`` are read as strings whatever their
     values look like, so codes such as ``' 42'`` or ``'007'`` keep their exact
-    text. Inference is one pass over the data (over a ``sampling_ratio``
+    text. ``multiline`` allows line breaks inside quoted fields, but then every
+    file is read by a single task. Inference is one pass over the data (over a ``sampling_ratio``
     share of it, for very large exports); the read itself uses the resulting
     schema.
     """

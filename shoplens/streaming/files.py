@@ -117,11 +117,16 @@ def run_token_counts(
     lines: DataFrame,
     out_dir: str,
     checkpoint: str,
-    top: int | None = 100,
+    top: int | None = None,
     trigger: str | None = "10 seconds",
     shuffle_partitions: int | None = None,
+    report_dir: str | None = None,
+    report_rows: int = 100,
 ) -> StreamingQuery:
-    """Start the per-batch first-token count, storing at most ``top`` rows per file.
+    """Start the per-batch first-token count, storing every token of every file.
+
+    ``top`` keeps only the most frequent tokens of each file. ``report_dir``
+    gets a separate report of at most ``report_rows`` rows per batch.
 
     ``trigger=None`` processes what is available and stops; otherwise it is
     a processing-time interval such as ``'10 seconds'``.
@@ -130,9 +135,12 @@ def run_token_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = first_token_counts(batch)
         if top is not None:
-            # At most ``top`` rows per file of the batch: one output file suffices.
-            counts = top_tokens(counts, top).coalesce(1)
+            counts = top_tokens(counts, top)
         write_batch(counts, out_dir, batch_id)
+        if report_dir is not None:
+            stored = batch.sparkSession.read.parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
+            report = stored.orderBy(F.desc("count"), "token", "path").limit(report_rows)
+            write_batch(report, report_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return start(writer, trigger, shuffle_partitions, lines.sparkSession)

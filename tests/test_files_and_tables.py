@@ -356,3 +356,13 @@ def test_json_lines_reader_infers_or_takes_a_schema(spark, workdir):
     assert sorted(inferred.columns) == ["age", "city", "name"]
     declared = files.read_json_lines(spark, path, "name string, age bigint")
     assert sorted(tuple(r) for r in declared.collect()) == [("Ana", 30), ("Bo", None)]
+
+
+def test_people_lines_must_be_whole_json_objects(spark, workdir):
+    # Made-up lines: trailing text, single quotes, a raw tab inside a string and a valid object.
+    lines = ['{"name": "A", "age": 3} tail', "{'name': 'B'}", '{"name": "C\tD"}', '{"name": "E", "age": 5}']
+    people = pp.parse_people(spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert [r.name for r in people.collect()] == [None, None, None, "E"]
+    written = pp.people_summary(people, f"{workdir}/ages")
+    assert sorted(r.age_plus_one or 0 for r in written["age_plus_one"].collect()) == [0, 0, 0, 6]
+    assert written["distinct_names"].count() == 2 and written["names"].count() == 4

@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -190,18 +191,50 @@ def test_archive_redoes_an_unfinished_batch(spark, workdir):
     _write_records(incoming, MESSAGES)
     out, ck = os.path.join(workdir, "archive"), os.path.join(workdir, "ck")
     records = ms.read_record_files(spark, incoming, files_per_batch=1)
-    values = ms.message_values(ms.distinct_records(records))
 
     def stop_in_second_batch(batch, batch_id):
         if batch_id == 1:
-            ms.archive_batch(batch.limit(1), out, batch_id)
+            ms.archive_batch(ms.message_values(batch.limit(1)), out, batch_id)
             raise _Stop("stopped while writing batch 1")
-        ms.archive_batch(batch, out, batch_id)
+        ms.archive_batch(ms.message_values(batch), out, batch_id)
 
-    writer = values.writeStream.foreachBatch(stop_in_second_batch).option("checkpointLocation", ck)
-    with pytest.raises(Exception):
-        fs.start(writer, None, 2, spark).awaitTermination()
+    query = ms.run_on_new_records(records, stop_in_second_batch, ck, trigger=None, shuffle_partitions=2)
+    with pytest.raises(StreamingQueryException, match="stopped while writing batch 1"):
+        query.awaitTermination()
 
     ms.run_archive(records, out, ck, trigger=None, shuffle_partitions=2).awaitTermination()
     archived = sorted((r.topic, r.offset) for r in ms.read_archive(spark, out).collect())
     assert archived == [("t-a", 1), ("t-a", 3), ("t-b", 5), ("t-b", 6), ("t-b", 7)]
+
+
+def test_every_token_is_counted_and_the_report_is_cut(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    _write_file(landing, "many.log", [f"token{i} x" for i in range(250)], BASE)
+    out, report = os.path.join(workdir, "out"), os.path.join(workdir, "report")
+    lines = fs.watch_text_files(spark, landing, relative_to=landing)
+    fs.run_token_counts(lines, out, os.path.join(workdir, "ck"), trigger=None, report_dir=report).awaitTermination()
+    assert fs.read_batches(spark, out).count() == 250
+    assert fs.read_batches(spark, report).count() == 100
+
+
+def test_a_lagging_partition_is_archived_in_full(spark, workdir):
+    # Made-up records: partition 1 arrives later with append times ten hours behind, and one copy.
+    late = [(*r[:5], r[5] - dt.timedelta(hours=10), 0) for r in (_record("t", 1, i, "[]", i) for i in range(5))]
+    ahead = [_record("t", 0, i, "[]", i) for i in range(5)]
+    incoming, out = os.path.join(workdir, "in"), os.path.join(workdir, "archive")
+    _write_records(incoming, [ahead, late, [ahead[2], late[3]]])
+    records = ms.read_record_files(spark, incoming, files_per_batch=1)
+    ms.run_archive(records, out, os.path.join(workdir, "ck"), trigger=None, shuffle_partitions=2).awaitTermination()
+    archived = sorted((r.partition, r.offset) for r in ms.read_archive(spark, out).collect())
+    assert archived == [(p, i) for p in (0, 1) for i in range(5)]
+
+
+def test_click_codes_must_be_strings(spark):
+    # Made-up events with codes of other JSON types, single quotes and trailing text.
+    event = '{"eventName": "click_goodsDetails", "loginUserId": %s, "eventVariable": {"commodity_no": %s}}'
+    good = event % ('"7"', '"11"')
+    values = [good, event % ("42", '"11"'), event % ('"7"', "true"), event % ('{"x": 1}', '"11"'), good.replace('"', "'"), good + " x"]
+    rows = [("t", 0, i, None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value string")
+    assert [(r.offset, r.userCode, r.itemCode) for r in ms.clicks(df).collect()] == [(0, "7", "11")]

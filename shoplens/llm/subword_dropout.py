@@ -78,9 +78,12 @@ class SubwordModel:
 
     def segment(self, word: str, variant: int = 0) -> list[str]:
         """Pieces of one part of a text; parts are merged in the order of the model's scores."""
-        pieces = ["\0" + c if c == _SPACE else c for c in word]
-        if word[0] == " ":
-            pieces = [_SPACE if c == " " else c for c in pieces]
+        pieces = list(word)
+        if _SPACE in pieces:
+            # A literal mark for spaces is no space: it is spelled in bytes.
+            pieces = ["\0" + c if c == _SPACE else c for c in pieces]
+        for i in range(len(word) - len(word.lstrip(" "))):
+            pieces[i] = _SPACE
         score_of, push, pop = self._scores.get, heapq.heappush, heapq.heappop
         agenda = []
         for i, merged in enumerate(map(str.__add__, pieces, pieces[1:])):

@@ -31,21 +31,32 @@ from shoplens.catalog import load_table
 DROPOUT = 0.1
 #: Documents are dealt by id into this many variants, each with its own skipped merges.
 VARIANTS = 2
-#: Words remembered by one worker (about 200 bytes each).
-_CACHED_WORDS = 1_000_000
+#: Words remembered per variant in each of two generations.
+_CACHED_WORDS = 100_000
 _SPACE = "▁"
 # No piece holds a space after another character, so parts can be encoded alone.
 _parts = re.compile(r" *[^ ]+| +").findall
 
 
 class _Remembered(dict):
-    """Bytes of each part of a text, computed when the part is first met."""
+    """Bytes of each part of a text, computed when the part is first met.
+
+    A full dictionary becomes the older generation; what is used again moves back,
+    so frequent parts stay known in bounded memory.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        self[part] = known = self._encode(part)
+        known = self._older.get(part)
+        if known is None:
+            known = self._encode(part)
+        if len(self) >= _CACHED_WORDS:
+            self._older = dict(self)
+            self.clear()
+        self[part] = known
         return known
 
 
@@ -133,8 +144,6 @@ class SubwordModel:
         """Ids of a whole text, which is read as if one space stood before it."""
         if not text:
             return np.zeros(0, dtype="<i4")
-        if sum(map(len, self._known.values())) > _CACHED_WORDS:
-            self._known.clear()
         if variant not in self._known:
             self._known[variant] = _Remembered(lambda part: self._encode_part(part, variant))
         text = " " + text

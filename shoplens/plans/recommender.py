@@ -581,10 +581,10 @@ FROM (SELECT DISTINCT itemCode FROM ({CLICK_PAIRS_SQL}))
 
 FAVORITE_ITEMS_SQL = f"""
 SELECT userId, userCode, itemId, itemCode, clicks FROM (
-  SELECT u.userId, userCode, i.itemId, itemCode, count(*) AS clicks,
-         row_number() OVER (PARTITION BY userCode ORDER BY count(*) DESC, i.itemId) AS place
-  FROM ({CLICK_PAIRS_SQL}) c JOIN ({USER_CODE_INDEX_SQL}) u USING (userCode)
-  JOIN ({ITEM_CODE_INDEX_SQL}) i USING (itemCode) GROUP BY ALL)
+  SELECT *, row_number() OVER (PARTITION BY userCode ORDER BY clicks DESC, itemId) AS place
+  FROM (SELECT userCode, itemCode, count(*) AS clicks FROM ({CLICK_PAIRS_SQL}) GROUP BY userCode, itemCode) c
+  JOIN ({USER_CODE_INDEX_SQL}) u USING (userCode)
+  JOIN ({ITEM_CODE_INDEX_SQL}) i USING (itemCode))
 WHERE place = 1
 """
 

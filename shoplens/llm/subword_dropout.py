@@ -4,7 +4,8 @@ Merges wait in an agenda ordered by the model's scores. A merge that comes up is
 skipped when a hash keyed by the seed, the document's variant, the word and the
 merge falls below the dropout rate, so a text gets another segmentation for every
 seed, always the same one for one seed, and always one that decodes to the text.
-Words repeat, so their segmentations are remembered per variant.
+Words repeat, so their segmentations are remembered per variant. New words of a
+batch are merged together, each by its own agenda, as columns of one matrix.
 
 Defined results for odd input: a null or empty text has no ids and decodes to an
 empty text; characters outside the vocabulary become bytes; repeated rows get
@@ -13,12 +14,13 @@ equal ids; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import os
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -27,39 +29,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.catalog import load_table
+from shoplens.llm.words import slices
 
 DROPOUT = 0.1
 #: Documents are dealt by id into this many variants, each with its own skipped merges.
 VARIANTS = 2
 #: Words remembered per variant in each of two generations.
 _CACHED_WORDS = 100_000
+#: Parts of at most this many characters are merged together, about so many at a time.
+_MATRIX_CHARS = 64
+_MATRIX_WORDS = 8192
+_NONE = np.iinfo(np.int64).max
 _SPACE = "▁"
 # No piece holds a space after another character, so parts can be encoded alone.
 _parts = re.compile(r" *[^ ]+| +").findall
 
 
-class _Remembered(dict):
-    """Bytes of each part of a text, computed when the part is first met.
-
-    A full dictionary becomes the older generation; what is used again moves back,
-    so frequent parts stay known in bounded memory.
-    """
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
-        self._older: dict[str, bytes] = {}
-
-    def __missing__(self, part: str) -> bytes:
-        known = self._older.get(part)
-        if known is None:
-            known = self._encode(part)
-        if len(self) >= _CACHED_WORDS:
-            self._older = dict(self)
-            self.clear()
-        self[part] = known
-        return known
-
-
 class SubwordModel:
     """The pieces of a SentencePiece BPE model with encoding by agenda and decoding."""
 
@@ -85,7 +70,30 @@ class SubwordModel:
                 self._ids[piece] = i
                 self._scores[piece] = -model.get_score(i)
                 self._decoded.append(piece.replace(_SPACE, " ").encode())
-        self._known: dict[int, _Remembered] = {}
+        # Per variant, the ids of each known part as bytes: those in use and an older generation.
+        self._known: dict[int, tuple[dict[str, bytes], dict[str, bytes]]] = {}
+        # The first piece of each character; -1 where it takes several bytes or marks the end of a word.
+        self._letters = np.full(0x110000, -1, dtype=np.int32)
+        self._letters[1:128] = self._bytes[1:128]
+        merges = {}
+        for piece, i in self._ids.items():
+            if len(piece) == 1:
+                self._letters[ord(piece)] = i
+            for cut in range(1, len(piece)):
+                left, right = self._ids.get(piece[:cut]), self._ids.get(piece[cut:])
+                if left is not None and right is not None:
+                    merges[left << 32 | right] = i
+        self._letters[ord(" ")], self._letters[ord(_SPACE)] = self._letters[ord(_SPACE)], -1
+        self._pairs = np.array([*sorted(merges), _NONE])
+        self._merged = np.array([merges.get(pair, -1) for pair in self._pairs.tolist()])
+        scores = np.zeros(len(self._decoded))
+        scores[list(self._ids.values())] = list(self._scores.values())
+        self._rank = np.unique(scores, return_inverse=True)[1].astype(np.int64)
+        self._chars = np.zeros(len(scores), dtype=np.int64)
+        self._chars[list(self._ids.values())] = list(map(len, self._ids))
+
+    def _key(self, word: str, variant: int) -> int:
+        return zlib.crc32(f"{self._seed} {variant} {word}".encode("utf-8", "surrogatepass")) if self._limit else 0
 
     def segment(self, word: str, variant: int = 0) -> list[str]:
         """Pieces of one part of a text; parts are merged in the order of the model's scores."""
@@ -104,7 +112,7 @@ class SubwordModel:
         heapq.heapify(agenda)
         before, after = list(range(-1, len(pieces) - 1)), [*range(1, len(pieces)), -1]
         limit = self._limit
-        key = zlib.crc32(f"{self._seed} {variant} {word}".encode("utf-8", "surrogatepass")) if limit else 0
+        key = self._key(word, variant)
         while agenda:
             _, left, merged = pop(agenda)
             right = after[left]
@@ -140,16 +148,92 @@ class SubwordModel:
                 ids.extend([known] if known is not None else [self._bytes[b] for b in spelled])
         return struct.pack(f"<{len(ids)}i", *ids)
 
+    def _waiting(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, keys: np.ndarray) -> tuple:
+        """(place in the agenda, merged piece) of neighbouring pieces, the left one starting ``at``."""
+        pairs = left << 32 | right
+        found = np.searchsorted(self._pairs, pairs)
+        merged = self._merged[found]
+        waits = self._pairs[found] == pairs
+        if self._limit:
+            span = (at << 8 | self._chars[merged]).astype(np.uint64) * np.uint64(0x9E3779B1)
+            drawn = (keys ^ span) * np.uint64(0x85EBCA6B) >> np.uint64(8) & np.uint64(0xFFFFFFFF)
+            waits &= drawn >= np.uint64(self._limit)
+        return np.where(waits, self._rank[merged] << 8 | at, _NONE), merged
+
+    def _encode_together(self, words: list[str], variant: int) -> list[bytes]:
+        """``_encode_part`` of many short words: row by row their letters, column by column their agendas."""
+        width = max(map(len, words))
+        letters = "".join([word.ljust(width, "\0") for word in words]).encode("utf-32-le", "surrogatepass")
+        # The last row stands for the ends of the word, which merge with nothing.
+        pieces = np.full((width + 1, len(words)), -1, dtype=np.int64)
+        pieces[:width] = self._letters[np.frombuffer(letters, dtype=np.uint32).reshape(-1, width).T]
+        odd = np.flatnonzero(np.count_nonzero(pieces >= 0, axis=0) < list(map(len, words)))
+        keys = np.array([self._key(word, variant) for word in words], dtype=np.uint64)
+        rows = np.arange(width + 1)[:, None]
+        after = np.repeat(np.minimum(rows + 1, width), len(words), axis=1)
+        before = np.repeat(np.where(rows > 0, rows - 1, width), len(words), axis=1)
+        agenda, merges = self._waiting(pieces, np.roll(pieces, -1, axis=0), rows, keys)
+        while True:
+            first = agenda.min(axis=0)
+            word = np.flatnonzero(first != _NONE)
+            if not len(word):
+                break
+            left = first[word] & 255
+            right, merged = after[left, word], merges[left, word]
+            pieces[left, word], pieces[right, word], agenda[right, word] = merged, -1, _NONE
+            after[left, word] = follower = after[right, word]
+            before[follower, word] = left
+            leader = before[left, word]
+            key = keys[word]
+            agenda[left, word], merges[left, word] = self._waiting(merged, pieces[follower, word], left, key)
+            agenda[leader, word], merges[leader, word] = self._waiting(pieces[leader, word], merged, leader, key)
+        kept = pieces.T >= 0
+        ends = (4 * np.cumsum(np.count_nonzero(kept, axis=1))).tolist()
+        ids = pieces.T[kept].astype("<i4").tobytes()
+        encoded = [ids[a:b] for a, b in zip([0, *ends], ends)]
+        for i in odd.tolist():
+            encoded[i] = self._encode_part(words[i], variant)
+        return encoded
+
+    def _learn(self, parts: set[str], variant: int) -> dict[str, bytes]:
+        """The known parts of a variant, with ``parts`` among them.
+
+        A full dictionary becomes the older generation; what is used again moves back,
+        so frequent parts stay known in bounded memory.
+        """
+        known, older = self._known.get(variant, ({}, {}))
+        if len(known) >= _CACHED_WORDS:
+            known, older = {}, known
+        self._known[variant] = known, older
+        missing = parts - known.keys()
+        again = missing & older.keys()
+        known.update(zip(again, map(older.__getitem__, again)))
+        new = sorted(missing - again, key=len)
+        short = bisect.bisect(new, _MATRIX_CHARS, key=len)
+        for i in range(0, short, _MATRIX_WORDS):
+            words = new[i : min(i + _MATRIX_WORDS, short)]
+            known.update(zip(words, self._encode_together(words, variant)))
+        known.update((word, self._encode_part(word, variant)) for word in new[short:])
+        return known
+
+    def encode_all(self, texts: Sequence[str], variant: int = 0) -> list[np.ndarray]:
+        """Ids of whole texts, each read as if one space stood before it."""
+        encoded = []
+        for begin, end in slices(texts):
+            # Between single spaces the parts are the plain words.
+            parts = [
+                [] if not text
+                else _parts(" " + text) if text[0] == " " or "  " in text
+                else [" " + word for word in text.split(" ")]
+                for text in texts[begin:end]
+            ]
+            known = self._learn(set().union(*parts), variant)
+            encoded += [np.frombuffer(b"".join(map(known.__getitem__, own)), dtype="<i4") for own in parts]
+        return encoded
+
     def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        """Ids of a whole text, which is read as if one space stood before it."""
-        if not text:
-            return np.zeros(0, dtype="<i4")
-        if variant not in self._known:
-            self._known[variant] = _Remembered(lambda part: self._encode_part(part, variant))
-        text = " " + text
-        # Between single spaces the parts are the plain words.
-        parts = _parts(text) if "  " in text else [" " + word for word in text[1:].split(" ")]
-        return np.frombuffer(b"".join(map(self._known[variant].__getitem__, parts)), dtype="<i4")
+        """Ids of one whole text."""
+        return self.encode_all([text], variant)[0]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``encode`` was given."""
@@ -169,10 +253,12 @@ def encode_documents(documents: DataFrame, model_file: str, dropout: float = DRO
         model = _loaded(model_file, dropout, seed)
         for batch in batches:
             texts = [text or "" for text in batch["text"]]
-            ids = [model.encode(t, v) for t, v in zip(texts, batch["variant"], strict=True)]
+            ids = pd.Series(index=batch.index, dtype=object)
+            for variant, own in batch["text"].fillna("").groupby(batch["variant"]):
+                ids[own.index] = pd.Series(model.encode_all(own.tolist(), variant), index=own.index, dtype=object)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
-                "ids": pd.Series(ids, index=batch.index, dtype=object),
+                "ids": ids,
                 "n_ids": [len(i) for i in ids],
                 "decodes": [model.decode(i.tolist()) == t for i, t in zip(ids, texts, strict=True)],
             })

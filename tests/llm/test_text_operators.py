@@ -155,6 +155,16 @@ def test_minimum_cut_matches_brute_force():
         assert cost(main_text.minimum_cut(scores, edges)) == pytest.approx(best)
 
 
+def test_words_merged_together_equal_words_merged_alone():
+    model = subwords.SubwordModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), dropout=0.3)
+    random = np.random.default_rng(5)
+    # Invented words of letters, bytes outside the vocabulary and marks that look like spaces.
+    words = [" " + "".join(random.choice(list("aeinrstlou\n\0é日▁"), size)) for size in range(1, 60)] + ["   ", "  two"]
+    for variant in (0, 1):
+        alone = [model._encode_part(word, variant) for word in words]
+        assert model._encode_together(words, variant) == alone
+
+
 def test_subwords_without_dropout_equal_the_library_and_round_trip_with_it(odd_documents):
     import sentencepiece
 

@@ -130,7 +130,7 @@ def _documents_with_sets(documents: DataFrame) -> DataFrame:
             "n_shingles": [len(own) for own in sets],
             "digest": [int(mix(own).sum(dtype=np.uint64).view(np.int64)) if k else None for own, k in zip(sets, kept, strict=True)],
             "shingles": [own.tobytes() if k else None for own, k in zip(sets, kept, strict=True)],
-        }).astype({"digest": "Int64"})
+        }).astype({"digest": "Int64"})
 
     chunks = chunked.select("chunk", "doc_id", "text").groupBy("chunk")
     answers = (
@@ -197,7 +197,7 @@ def _links(sets: DataFrame) -> DataFrame:
     # All but the largest component of a cut family may still have links to other blocks.
     known = cut.select("family", "blocks", "set_id").join(
         connected_components(edges).withColumnRenamed("node", "set_id"), "set_id", "left"
-    ).withColumn("component", F.coalesce("component", "set_id"))
+    ).withColumn("component", F.coalesce("component", "set_id"))
     sizes = known.groupBy("family", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     loose = known.join(largest, "family").where("component <> largest").select("set_id")

@@ -60,7 +60,7 @@ def text_statistics(texts: Sequence[str | None]) -> np.ndarray:
             rows.append([
                 np.log1p(len(data)), np.log1p(n), len(data) / max(n, 1), *shares,
                 len(repeats) / max(n, 1), repeats.max(initial=0) / max(n, 1), len(set(lines)) / len(lines),
-            ])
+            ])
     return np.array(rows, dtype=float).reshape(len(texts), _STATISTICS)
 
 

@@ -118,7 +118,7 @@ def text_measures(documents: DataFrame, keep: Sequence[str] = ("doc_id",), text:
         *[F.col(f"`{c}`") for c in keep],
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "n_exclamations", "n_capitals", "n_lines", "n_stop_words",
-    )
+    )
 
 
 def compile_rules(rules: Sequence[Rule]) -> Column:

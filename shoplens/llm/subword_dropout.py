@@ -226,7 +226,7 @@ class SubwordModel:
                 else _parts(" " + text) if text[0] == " " or "  " in text
                 else [" " + word for word in text.split(" ")]
                 for text in texts[begin:end]
-            ]
+            ]
             known = self._learn(set().union(*parts), variant)
             encoded += [np.frombuffer(b"".join(map(known.__getitem__, own)), dtype="<i4") for own in parts]
         return encoded
@@ -252,16 +252,17 @@ def encode_documents(documents: DataFrame, model_file: str, dropout: float = DRO
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _loaded(model_file, dropout, seed)
         for batch in batches:
-            texts = [text or "" for text in batch["text"]]
-            ids = pd.Series(index=batch.index, dtype=object)
-            for variant, own in batch["text"].fillna("").groupby(batch["variant"]):
-                ids[own.index] = pd.Series(model.encode_all(own.tolist(), variant), index=own.index, dtype=object)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "ids": ids,
-                "n_ids": [len(i) for i in ids],
-                "decodes": [model.decode(i.tolist()) == t for i, t in zip(ids, texts, strict=True)],
-            })
+            for begin, end in slices(batch["text"].tolist()):
+                rows = batch.iloc[begin:end]
+                ids = pd.Series(index=rows.index, dtype=object)
+                for variant, own in rows["text"].fillna("").groupby(rows["variant"]):
+                    ids[own.index] = pd.Series(model.encode_all(own.tolist(), variant), index=own.index, dtype=object)
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"],
+                    "ids": ids,
+                    "n_ids": ids.map(len),
+                    "decodes": [model.decode(i.tolist()) == (t or "") for i, t in zip(ids, rows["text"], strict=True)],
+                })
 
     variant = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)), F.lit(0)).alias("variant")
     return documents.select("doc_id", "text", variant).mapInPandas(

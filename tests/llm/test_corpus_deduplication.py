@@ -108,7 +108,7 @@ def test_rows_without_id_and_empty_tables(spark, documents):
     lost = spark.createDataFrame([(None, "a text without an id"), (1, "kept"), (1, "kept")], "doc_id bigint, text string")
     for operator in (
         line_dedup.drop_shared_lines, passage_dedup.remove_repeated_passages, near_duplicates.near_duplicate_groups,
-    ):
+    ):
         assert [r["doc_id"] for r in operator(lost).collect()] == [1, 1]
         assert operator(documents.limit(0)).count() == 0
 

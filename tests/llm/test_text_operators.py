@@ -17,7 +17,7 @@ from shoplens.llm.words import hash_runs, hash_words, slices
 ODD_TEXTS = [
     None, "", " \n\t ", "one", "two  words\n", "A b\x0bC d e f g", "中文 😀 word ▁ mark <|endoftext|> end",
     "same line\nsame line\n\nother", "a b c d e f g h a b c d e f g h i", "word " * 3000, "THE END!! $$$ ### | x",
-]
+]
 SCHEMA = "doc_id bigint, text string, score string, words string"
 
 

@@ -22,6 +22,7 @@ from shoplens.catalog import load_table
 from shoplens.operators.vectors import category_counts, category_vocabulary, encode_features
 from shoplens.session import scratch_path
 from shoplens.sources.files import read_headerless_csv, read_labeled_vectors, write_parquet
+from shoplens.sources.paths import check_save_targets
 
 CENSUS_TABLE = "census_lines"
 
@@ -128,12 +129,14 @@ def census_features(census: DataFrame, hot: str = "one") -> CensusFeatures:
 def prepare_features_job(census: DataFrame, out_path: str, vocab_path: str, mode: str = "error") -> CensusFeatures:
     """Encode census rows and write the vectors and the vocabulary as Parquet.
 
-    ``mode='error'`` (the default) refuses to write over an existing path.
+    ``mode='error'`` (the default) refuses to write over an existing path, and
+    writes nothing if either path exists; with ``'ignore'`` both are kept then.
     """
-    features = census_features(census)
-    write_parquet(features.vectors, out_path, mode)
-    write_parquet(features.vocabulary, vocab_path, mode)
     spark = census.sparkSession
+    if check_save_targets(spark, [out_path, vocab_path], mode):
+        features = census_features(census)
+        write_parquet(features.vectors, out_path, mode)
+        write_parquet(features.vocabulary, vocab_path, mode)
     return CensusFeatures(spark.read.parquet(out_path), spark.read.parquet(vocab_path))
 
 

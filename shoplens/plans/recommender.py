@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.catalog import load_table
@@ -201,6 +201,24 @@ def _best_first(recs: Column, id_field: str) -> Column:
     return F.array_sort(recs, compare)
 
 
+def _without_surplus_ties(model: ALSModel, k: int, per_user: bool) -> ALSModel:
+    """``model`` with only the ``k`` lowest ids of every distinct factor vector as candidates.
+
+    Candidates with equal vectors tie for every key, so no others can enter a
+    top-``k`` list. Spark applies the rank limit before the shuffle as well, so a
+    large group of equal vectors is never gathered.
+    """
+    spark = model.userFactors.sparkSession
+    place = F.row_number().over(Window.partitionBy("features").orderBy("id"))
+    every = model.itemFactors if per_user else model.userFactors
+    kept = every.withColumn("place", place).where(F.col("place") <= k).drop("place").checkpoint()
+    users, items = (model.userFactors, kept) if per_user else (kept, model.itemFactors)
+    narrowed = spark._jvm.org.apache.spark.ml.recommendation.ALSModel(
+        model.uid, model.rank, users._jdf, items._jdf
+    )
+    return ALSModel(narrowed.setUserCol(model.getUserCol()).setItemCol(model.getItemCol()))
+
+
 def _top_k_exact(
     model: ALSModel, k: int, per_user: bool, subset: DataFrame | None = None
 ) -> DataFrame:
@@ -208,8 +226,8 @@ def _top_k_exact(
 
     Items (or users) with identical factor vectors score exactly alike, which
     is common for click data (items clicked by the same single user), and
-    MLlib picks among tied candidates arbitrarily. So MLlib is asked for
-    ``2k`` candidates per key; a list is settled when it holds every
+    MLlib picks among tied candidates arbitrarily. So only the ``k`` lowest ids
+    of each distinct vector stay candidates, and MLlib is asked for ``2k`` per key; a list is settled when it holds every
     candidate or when its last candidate scores strictly below its k-th best,
     because then no omitted candidate can tie with the cut. Only the keys
     whose tie group may run past the list are asked again, with a list four
@@ -218,6 +236,8 @@ def _top_k_exact(
     """
     key = model.getUserCol() if per_user else model.getItemCol()
     other = model.getItemCol() if per_user else model.getUserCol()
+    checkpoint_dir(model.userFactors.sparkSession)
+    model = _without_surplus_ties(model, k, per_user)
     candidates = (model.itemFactors if per_user else model.userFactors).count()
 
     def fetch(keys: DataFrame | None, n: int) -> DataFrame:

@@ -228,6 +228,10 @@ def test_feature_job_refuses_existing_path(spark, census_rows, workdir):
     assert files.read_labeled_vectors(spark, out).columns == ["label", "features"]
     with pytest.raises((FileExistsError, AnalysisException)):
         ce.prepare_features_job(census_rows, out, voc)
+    unwritten = out + "-new"
+    with pytest.raises(FileExistsError):
+        ce.prepare_features_job(census_rows, unwritten, voc)
+    assert not os.path.exists(unwritten)
 
 
 def test_census_file_reader_agrees(spark, workdir, census_rows):

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplens.catalog import load_table
 from shoplens.llm.words import hash_words, slices
+from shoplens.session import checkpoint_dir
 
 VOCABULARY = 50_000
 PAIR_CELLS = 1 << 20
@@ -44,9 +45,22 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def shared_vocabulary(documents: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Sorted hashes of the ``size`` most frequent words of the whole corpus."""
-    counts = documents.select("text").mapInPandas(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()["word"]
+    """Sorted hashes of the ``size`` most frequent words of the whole corpus.
+
+    A histogram over levels of frequency tells which words can be among them, so
+    only about ``size`` words in all are ranked, however many tasks hold words.
+    """
+    checkpoint_dir(documents.sparkSession)
+    found = documents.select("text").mapInPandas(_word_counts, "word bigint, n bigint")
+    counts = found.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    level = F.floor(16 * F.log2("n"))
+    least = words = 0
+    # Counts are 64-bit numbers, so there are at most about a thousand levels.
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        least, words = row["level"], words + row["words"]
+        if words >= size:
+            break
+    top = counts.where(level >= least).orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()["word"]
     return np.sort(top.to_numpy(dtype=np.int64).view(np.uint64))
 
 

@@ -155,6 +155,16 @@ def test_minimum_cut_matches_brute_force():
         assert cost(main_text.minimum_cut(scores, edges)) == pytest.approx(best)
 
 
+def test_vocabulary_holds_the_most_frequent_words(spark):
+    # Made-up text in which word k occurs k times.
+    texts = [" ".join([f"w{k}"] * k) for k in range(1, 60)]
+    documents = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string")
+    for size in (0, 1, 7, 59, 100):
+        frequent = [f"w{k}" for k in range(59, max(59 - size, 0), -1)]
+        expected = np.sort(hash_words(frequent)[1])
+        assert domain_scores.shared_vocabulary(documents, size).tolist() == expected.tolist()
+
+
 def test_words_merged_together_equal_words_merged_alone():
     model = subwords.SubwordModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), dropout=0.3)
     random = np.random.default_rng(5)

@@ -3,7 +3,13 @@
 Two word bigram models of the same order, smoothing and size share one
 vocabulary: the target model counts the target documents, the background model
 counts all of them. A document's score is the mean over its words of background
-loss minus target loss, so texts of the target domain score above zero.
+loss minus target loss, so the more a text resembles the target domain, the
+higher it scores.
+
+A model knows the texts it has counted, whatever their domain. So the corpus is
+halved by text, each half gets its own pair of models, and a text is scored by
+the pair of the other half: no document, nor any exact copy of it, has shaped
+the models that judge it.
 
 The vocabulary is bounded by ``VOCABULARY`` words and each model by ``PAIR_CELLS``
 hashed pair counts, which bounds what is broadcast. All counts cover the whole
@@ -11,8 +17,8 @@ corpus: every task adds up its own rows, and Spark adds the tasks' counts block
 by block.
 
 Defined results for odd input: a text without words (or null) has a score of 0
-and null losses; without target documents all scores are 0; repeated rows count
-as often as they occur; an empty table gives an empty result.
+and null losses; where the other half has no target documents, scores are 0;
+repeated rows count as often as they occur; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.catalog import load_table
@@ -39,7 +45,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = batch["text"].tolist()
-        for lo, hi in slices(texts, 8_000_000):
+        for lo, hi in slices(texts):
             words, counts = np.unique(hash_words(texts[lo:hi], lower=True)[1], return_counts=True)
             yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
 
@@ -64,16 +70,20 @@ def shared_vocabulary(documents: DataFrame, size: int = VOCABULARY) -> np.ndarra
     return np.sort(top.to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def word_ids(texts: list[str | None], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words per text, ids, preceding ids); unknown words share one id, text starts another."""
+def word_ids(texts: list[str | None], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(words per text, ids of all words in order); unknown words share the id after the last known one."""
     counts, words = hash_words(texts, lower=True)
-    unknown, start = len(vocabulary), len(vocabulary) + 1
     ids = np.searchsorted(vocabulary, words)
     if len(vocabulary):
-        ids[vocabulary[np.minimum(ids, unknown - 1)] != words] = unknown
+        ids[vocabulary[np.minimum(ids, len(vocabulary) - 1)] != words] = len(vocabulary)
+    return counts, ids
+
+
+def preceding_ids(counts: np.ndarray, ids: np.ndarray, start: int) -> np.ndarray:
+    """The id before each word, which is ``start`` for the first word of a text."""
     before = np.concatenate([[start], ids[:-1]])[: len(ids)]
     before[(np.cumsum(counts) - counts)[counts > 0]] = start
-    return counts, ids, before
+    return before
 
 
 def _pair_cells(before: np.ndarray, ids: np.ndarray, cells: int) -> np.ndarray:
@@ -97,59 +107,105 @@ class BigramModel:
         return -np.log((pairs + _SMOOTHING * single) / (context + _SMOOTHING))
 
 
-def fit_models(documents: DataFrame, vocabulary: np.ndarray, cells: int = PAIR_CELLS) -> tuple[BigramModel, BigramModel]:
-    """Target and background model of ``documents`` (text, boolean is_target)."""
+def _pack_counts(block: np.ndarray) -> bytes:
+    """A block of counts in the least width that holds them."""
+    return block.astype(np.min_scalar_type(int(block.max()))).tobytes()
+
+
+def _unpack_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=f"u{len(data) // _BLOCK}").astype(np.int64)
+
+
+def _half() -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")
+
+
+def encode_words(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """(doc_id, half, word ids packed as numbers of the least width that holds them)."""
+    width = np.min_scalar_type(len(vocabulary) + 1)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for lo, hi in slices(texts):
+                counts, ids = word_ids(texts[lo:hi], vocabulary)
+                packed = np.split(ids.astype(width), np.cumsum(counts)[:-1])
+                yield batch[["doc_id", "half"]].iloc[lo:hi].assign(ids=[x.tobytes() for x in packed])
+
+    return documents.select("doc_id", "text", _half()).mapInPandas(encode, "doc_id bigint, half int, ids binary")
+
+
+def fit_models(
+    documents: DataFrame, targets: DataFrame, vocabulary: np.ndarray, cells: int = PAIR_CELLS
+) -> list[tuple[BigramModel, BigramModel]]:
+    """Target and background model of each half; ``targets`` holds the doc_id of the target documents.
+
+    Finding the target documents may shuffle all of them, so they travel as
+    packed word ids, which take a fraction of the room of their texts.
+    """
     size = len(vocabulary) + 2
+    width = np.min_scalar_type(size - 1)
+    blocks = -(-(size + cells) // _BLOCK)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, size + cells), dtype=np.int64)
+        totals = np.zeros((4, blocks * _BLOCK), dtype=np.int64)
         for batch in batches:
-            for target, group in batch.groupby("is_target"):
-                texts = group["text"].tolist()
-                for lo, hi in slices(texts):
-                    counts, ids, before = word_ids(texts[lo:hi], vocabulary)
-                    own = totals[int(target)]
+            for model, group in batch.groupby("model"):
+                packed = group["ids"].tolist()
+                for lo, hi in slices(packed):
+                    ids = np.frombuffer(b"".join(packed[lo:hi]), dtype=width).astype(np.int64)
+                    counts = np.array([len(x) // width.itemsize for x in packed[lo:hi]])
+                    before = preceding_ids(counts, ids, size - 1)
+                    own = totals[model]
                     own[:size] += np.bincount(ids, minlength=size)
                     own[size - 1] += int((counts > 0).sum())
-                    own[size:] += np.bincount(_pair_cells(before, ids, cells), minlength=cells)
+                    own[size : size + cells] += np.bincount(_pair_cells(before, ids, cells), minlength=cells)
         for model, row in enumerate(totals):
-            for at in range(0, len(row), _BLOCK):
-                if row[at : at + _BLOCK].any():
-                    yield pd.DataFrame({"model": [model], "block": [at], "counts": [row[at : at + _BLOCK].tobytes()]})
+            for k, block in enumerate(row.reshape(-1, _BLOCK)):
+                if block.any():
+                    yield pd.DataFrame({"model": [model], "block": [k], "counts": [_pack_counts(block)]})
 
     def add(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
+        total = np.zeros(_BLOCK, dtype=np.int64)
         for row in rows:
             for counts in row["counts"]:
-                values = np.frombuffer(counts, dtype=np.int64)
-                total = values.copy() if total is None else total + values
-        yield row[["model", "block"]].head(1).assign(counts=[total.tobytes()])
+                total += _unpack_counts(counts)
+        yield row[["model", "block"]].head(1).assign(counts=[_pack_counts(total)])
 
     schema = "model int, block bigint, counts binary"
     add.__annotations__ = {"rows": Iterator[pd.DataFrame], "return": Iterator[pd.DataFrame]}
-    texts = documents.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    totals = np.zeros((2, size + cells))
-    # The blocks of two models of fixed size.
-    for row in texts.mapInPandas(count, schema).groupBy("model", "block").applyInPandas(add, schema).collect():
-        values = np.frombuffer(row["counts"], dtype=np.int64)
-        totals[row["model"], row["block"] : row["block"] + len(values)] = values
-    totals[0] += totals[1]
-    background, target = (BigramModel(t[:size].astype(np.float32), t[size:].astype(np.float32)) for t in totals)
-    return target, background
-
-
-def score_domain(documents: DataFrame, vocabulary: np.ndarray, target: BigramModel, background: BigramModel) -> DataFrame:
-    """Per document: number of words, mean loss under both models and their difference."""
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, target, background))
+    marks = targets.select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    marked = encode_words(documents, vocabulary).join(marks, "doc_id", "left")
+    model = 2 * F.col("half") + F.coalesce("is_target", F.lit(False)).cast("int")
+    marked = marked.select("ids", model.alias("model"))
+    totals = np.zeros((4, blocks, _BLOCK))
+    # The blocks of four models of fixed size.
+    for row in marked.mapInPandas(count, schema).groupBy("model", "block").applyInPandas(add, schema).collect():
+        totals[row["model"], row["block"]] = _unpack_counts(row["counts"])
+    totals = totals.reshape(4, -1)[:, : size + cells]
+    fitted = []
+    for other, target in (totals[:2], totals[2:]):
+        pair = (target, other + target)
+        fitted.append(tuple(BigramModel(t[:size].astype(np.float32), t[size:].astype(np.float32)) for t in pair))
+    return fitted
+
+
+def score_domain(
+    documents: DataFrame, vocabulary: np.ndarray, halves: list[tuple[BigramModel, BigramModel]]
+) -> DataFrame:
+    """Per document: number of words, mean loss under both models of the other half and their difference."""
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, halves))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, *models = shared.value
-        for batch in batches:
-            texts = batch["text"].tolist()
+        words, fitted = shared.value
+        for half, group in (pair for batch in batches for pair in batch.groupby("half")):
+            models = fitted[1 - half]
+            texts = group["text"].tolist()
             for lo, hi in slices(texts):
-                counts, ids, before = word_ids(texts[lo:hi], words)
+                counts, ids = word_ids(texts[lo:hi], words)
+                before = preceding_ids(counts, ids, len(words) + 1)
                 edges = np.cumsum(counts)
-                out = {"doc_id": batch["doc_id"].iloc[lo:hi].to_numpy(), "n_words": counts}
+                out = {"doc_id": group["doc_id"].iloc[lo:hi].array, "n_words": counts}
                 for name, model in zip(("target_loss", "background_loss"), models, strict=True):
                     total = np.concatenate([[0.0], np.cumsum(model.loss(before, ids), dtype=np.float64)])
                     mean = (total[edges] - total[edges - counts]) / np.maximum(counts, 1)
@@ -158,7 +214,7 @@ def score_domain(documents: DataFrame, vocabulary: np.ndarray, target: BigramMod
                 out["score"] = difference if models[0].words.any() else np.zeros(hi - lo)
                 yield pd.DataFrame(out)
 
-    scored = documents.select("doc_id", "text").mapInPandas(
+    scored = documents.select("doc_id", "text", _half()).mapInPandas(
         score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double"
     )
     return scored.withColumns({c: F.when(F.col("n_words") > 0, F.col(c)) for c in ("target_loss", "background_loss")})
@@ -167,7 +223,6 @@ def score_domain(documents: DataFrame, vocabulary: np.ndarray, target: BigramMod
 def document_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents against those that are labelled as good text."""
     documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = load_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    marked = documents.join(good.withColumn("is_target", F.lit(True)), "doc_id", "left")
+    good = load_table(spark, data_dir, "labels").where("quality = 1")
     vocabulary = shared_vocabulary(documents)
-    return score_domain(documents, vocabulary, *fit_models(marked, vocabulary))
+    return score_domain(documents, vocabulary, fit_models(documents, good, vocabulary))

@@ -194,19 +194,31 @@ def test_subwords_without_dropout_equal_the_library_and_round_trip_with_it(odd_d
 
 
 def test_domain_scores_prefer_the_target(spark, odd_documents):
-    rows = [(i, f"{'red green blue' if i % 2 else 'one two three'} {'tree' if i % 2 else 'four'} " * 5, i % 2 == 1) for i in range(40)]
+    rows = [(i, f"{'red green blue' if i % 2 else 'one two three'} {'tree' if i % 2 else 'four'} " * 5 + " " * i, i % 2 == 1) for i in range(40)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, is_target boolean")
     vocabulary = domain_scores.shared_vocabulary(df)
     assert len(vocabulary) == 8
-    models = domain_scores.fit_models(df.where("doc_id >= 10"), vocabulary, cells=1 << 12)
-    assert models[0].words.sum() == 15 * 21 and models[1].words.sum() == 30 * 21
-    scores = {r["doc_id"]: r["score"] for r in domain_scores.score_domain(df, vocabulary, *models).collect()}
+    models = domain_scores.fit_models(df.where("doc_id >= 10"), df.where("is_target"), vocabulary, cells=1 << 12)
+    assert [sum(half[k].words.sum() for half in models) for k in (0, 1)] == [15 * 21, 30 * 21]
+    scores = {r["doc_id"]: r["score"] for r in domain_scores.score_domain(df, vocabulary, models).collect()}
     assert all((s > 0) == (i % 2 == 1) for i, s in scores.items())
-    odd = domain_scores.score_domain(odd_documents, vocabulary, *models).collect()
+    odd = domain_scores.score_domain(odd_documents, vocabulary, models).collect()
     assert len(odd) == len(ODD_TEXTS) + 1
     assert all(r["score"] == 0 and r["target_loss"] is None for r in odd if not r["n_words"])
 
 
+def test_domain_scores_do_not_tell_which_texts_were_counted(spark):
+    random = np.random.default_rng(3)
+    # Invented words; every text is of one kind, and every second text is a target document.
+    words = [f"w{n}" for n in range(3000)]
+    rows = [(i, " ".join(random.choice(words, 100))) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    vocabulary = domain_scores.shared_vocabulary(df)
+    models = domain_scores.fit_models(df, df.where("doc_id % 2 = 0"), vocabulary)
+    scores = domain_scores.score_domain(df, vocabulary, models).toPandas().set_index("doc_id")["score"]
+    assert abs(scores[scores.index % 2 == 0].mean() - scores[scores.index % 2 == 1].mean()) < 0.05
+
+
 def test_packed_pieces_carry_the_library_ids(odd_documents):
     from tokenizers import Tokenizer
 
@@ -252,5 +264,5 @@ def test_empty_tables(spark, odd_documents):
     assert subwords.encode_documents(empty, os.path.join(folder, "piece_bpe_32k.model")).count() == 0
     assert quality_classifier.score_quality(empty, quality_classifier.fit_trees(np.zeros((0, 3)), np.zeros(0))).count() == 0
     vocabulary = domain_scores.shared_vocabulary(empty)
-    models = domain_scores.fit_models(empty.withColumn("is_target", F.lit(True)), vocabulary)
-    assert domain_scores.score_domain(empty, vocabulary, *models).count() == 0
+    models = domain_scores.fit_models(empty, empty, vocabulary)
+    assert domain_scores.score_domain(empty, vocabulary, models).count() == 0

@@ -8,9 +8,9 @@ are in code-point order inside a block. It is one ``unpivot`` and one
 
 ``encode_features`` turns rows into ``(label, features)``: numeric slots
 hold the raw values and each categorical value sets its slot. Each value is
-looked up with a join against its column's block of the vocabulary; the
-vocabulary is broadcast only after its measured size is under
-``BROADCAST_LIMIT_BYTES``, and otherwise joined by shuffle. Block offsets
+looked up with a join against its column's block of the vocabulary; blocks
+are broadcast, smallest first, while their measured sizes add up to no more
+than ``BROADCAST_LIMIT_BYTES``, and joined by shuffle beyond. Block offsets
 then feed a ``OneHotEncoder`` (whose category counts come from the
 vocabulary, not from the data being encoded) and a ``VectorAssembler``; both
 run in the JVM, so encoding stays inside Spark's generated code.
@@ -77,12 +77,15 @@ def category_vocabulary(
 
 @dataclass
 class VocabularyBlocks:
-    """Per-column block start and size, one entry per categorical column."""
+    """Per-column block start and size, one entry per categorical column.
+
+    ``broadcast`` names the columns whose blocks together stay under the limit.
+    """
 
     names: list[str]
     starts: list[int]
     sizes: list[int]
-    broadcastable: bool
+    broadcast: set[str]
 
     @property
     def width_after(self) -> int:
@@ -98,13 +101,18 @@ def vocabulary_blocks(vocab: DataFrame, names: Sequence[str]) -> VocabularyBlock
     )
     # One row per categorical column: bounded by the schema, not by the data.
     by_name = {r["column"]: r for r in stats.collect()}
-    starts, sizes, total = [], [], 0
+    starts, sizes = [], []
     for n in names:
         row = by_name.get(n)
         starts.append(int(row["start"]) if row else 0)
         sizes.append(int(row["size"]) if row else 0)
-        total += int(row["bytes"]) if row else 0
-    return VocabularyBlocks(list(names), starts, sizes, total <= BROADCAST_LIMIT_BYTES)
+    # Smallest first, so one large column does not send the others through a shuffle.
+    broadcast, total = set(), 0
+    for row in sorted(by_name.values(), key=lambda r: (r["bytes"], r["column"])):
+        total += row["bytes"]
+        if total <= BROADCAST_LIMIT_BYTES:
+            broadcast.add(row["column"])
+    return VocabularyBlocks(list(names), starts, sizes, broadcast)
 
 
 def encode_features(
@@ -137,7 +145,7 @@ def encode_features(
         lookup = vocab.where(F.col("column") == F.lit(name)).select(
             F.col("value").alias(f"_{col}_value"), (F.col("slot") - F.lit(start)).alias(idx)
         )
-        if blocks.broadcastable:
+        if name in blocks.broadcast:
             lookup = F.broadcast(lookup)
         rows = rows.join(lookup, rows[col] == lookup[f"_{col}_value"], "left").drop(f"_{col}_value")
         # Unknown values get the index one past the block, which the encoder drops.

@@ -45,15 +45,17 @@ def events_per_user(events: DataFrame) -> DataFrame:
     return group_count(events, USER)
 
 
+def _largest_counts(counts: DataFrame, key: str, k: int) -> DataFrame:
+    order = [F.desc("count"), F.asc_nulls_first(key)]
+    return top_k(counts, order, k).select(F.col("rank").cast("int"), key, "count")
+
+
 def busiest_users(events: DataFrame, k: int = 100) -> DataFrame:
     """``rank, loginUserId, count`` of the ``k`` users with most events.
 
     Ties go to the smaller code; the missing code sorts first.
     """
-    order = [F.desc("count"), F.asc_nulls_first(USER)]
-    return top_k(events_per_user(events), order, k).select(
-        F.col("rank").cast("int"), USER, "count"
-    )
+    return _largest_counts(events_per_user(events), USER, k)
 
 
 def users_with_min_events(events: DataFrame, n: int = 10) -> DataFrame:
@@ -75,10 +77,7 @@ def events_per_name(events: DataFrame) -> DataFrame:
 
 def top_event_names(events: DataFrame, k: int = 100) -> DataFrame:
     """``rank, eventName, count`` of the ``k`` most frequent names, ties by name."""
-    order = [F.desc("count"), F.asc_nulls_first(NAME)]
-    return top_k(events_per_name(events), order, k).select(
-        F.col("rank").cast("int"), NAME, "count"
-    )
+    return _largest_counts(events_per_name(events), NAME, k)
 
 
 def event_counts_ascending(events: DataFrame) -> DataFrame:
@@ -168,19 +167,23 @@ def event_report(events: DataFrame, k: int = 100, min_events: int = 10) -> DataF
 
     Sections: ``top_users`` (the ``k`` busiest user codes), ``active_users``
     (one row: users with at least ``min_events`` events) and
-    ``top_event_names`` (the ``k`` most frequent names). The per-user counts
-    feed two sections; Spark reuses their shuffle within the one plan.
+    ``top_event_names`` (the ``k`` most frequent names). Events are counted
+    once per user and name; all sections add up those counts, and Spark reuses
+    their shuffle within the one plan, so the events are read once.
     """
-    users = busiest_users(events, k).select(
+    pairs = group_count(events, USER, NAME)
+    per_user = pairs.groupBy(USER).agg(F.sum("count").alias("count"))
+    per_name = pairs.groupBy(NAME).agg(F.sum("count").alias("count"))
+    users = _largest_counts(per_user, USER, k).select(
         F.lit("top_users").alias("section"), "rank", F.col(USER).alias("key"), "count"
     )
-    active = active_user_count(events, min_events).select(
+    active = count_at_least(per_user, min_events).agg(F.count(F.lit(1)).alias("count")).select(
         F.lit("active_users").alias("section"),
         F.lit(1).alias("rank"),
         F.lit(None).cast("string").alias("key"),
-        F.col("active").alias("count"),
+        "count",
     )
-    names = top_event_names(events, k).select(
+    names = _largest_counts(per_name, NAME, k).select(
         F.lit("top_event_names").alias("section"), "rank", F.col(NAME).alias("key"), "count"
     )
     return users.unionByName(active).unionByName(names)

@@ -44,6 +44,9 @@ REGULARIZATION = 0.01
 TRAIN_FRACTION = 0.8
 SEED = 42
 TOP_K = 10
+# A block of ratings is held by one task, at some 12 bytes a rating.
+RATINGS_PER_BLOCK = 5_000_000
+LEAST_BLOCKS = 8
 
 # ---------------------------------------------------------------------------
 # Clicks, dictionaries and ratings
@@ -140,13 +143,13 @@ def fit_als(
 ) -> ALSModel:
     """Explicit (or implicit) ALS with cold-start rows dropped when scoring.
 
-    The factor blocks default to the cluster's parallelism (one block per
-    core), and factors are checkpointed into the shared checkpoint folder
-    every 10 iterations to keep the lineage of long fits short.
+    The number of factor blocks follows the number of ratings unless given, not
+    the cores that happen to be present when the fit starts. Factors are
+    checkpointed into the shared checkpoint folder every 10 iterations to keep
+    the lineage of long fits short.
     """
-    spark = training.sparkSession
-    checkpoint_dir(spark)
-    n_blocks = blocks or spark.sparkContext.defaultParallelism
+    checkpoint_dir(training.sparkSession)
+    n_blocks = blocks or max(LEAST_BLOCKS, training.count() // RATINGS_PER_BLOCK + 1)
     als = ALS(
         rank=rank,
         maxIter=max_iter,

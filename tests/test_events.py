@@ -89,6 +89,13 @@ def test_report_sections(odd_events):
     assert by[("top_event_names", 1)] == ("click_goodsDetails", 5)
 
 
+def test_report_reads_the_events_once(spark, small_dir):
+    report = ev.report(spark, small_dir)
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+
+
 def test_popular_items_and_daily_volume(odd_events):
     items = [(r["rank"], r.itemCode, r.clicks, r.users) for r in ev.top_clicked_items(odd_events, 3).collect()]
     assert sorted(items) == [(1, "", 1, 1), (2, " 1001", 1, 1), (3, "1001", 1, 1)]

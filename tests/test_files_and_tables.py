@@ -292,6 +292,26 @@ def test_encoding_without_broadcast_gives_the_same_vectors(census_rows, monkeypa
     assert got == expected
 
 
+def test_only_large_vocabulary_columns_are_joined_by_shuffle(spark, monkeypatch, capsys):
+    from shoplens.operators import vectors
+
+    rows = [(1.0, i, f"code-{i}", "ab"[i % 2]) for i in range(100)]
+    df = spark.createDataFrame(rows, "label double, n int, code string, side string")
+    vocabulary = vectors.category_vocabulary(df, ["code", "side"], 1)
+    monkeypatch.setattr(vectors, "BROADCAST_LIMIT_BYTES", 100)
+    assert vectors.vocabulary_blocks(vocabulary, ["code", "side"]).broadcast == {"side"}
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = vectors.encode_features(df, ["n"], ["code", "side"], vocabulary)
+        encoded.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
+        assert all(r.features.size == 103 and r.features.toArray()[1:].sum() == 2 for r in encoded.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_parsing_does_not_depend_on_ansi_mode(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     con = duck(data_dir)

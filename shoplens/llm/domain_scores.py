@@ -23,6 +23,7 @@ repeated rows count as often as they occur; an empty table gives an empty result
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,13 +40,15 @@ VOCABULARY = 50_000
 PAIR_CELLS = 1 << 20
 _BLOCK = 1 << 14
 _SMOOTHING = 5.0
+#: Texts are hashed in smaller slices than elsewhere, since the counts of four models take room too.
+_SLICE_CHARS = 1_000_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = batch["text"].tolist()
-        for lo, hi in slices(texts):
+        for lo, hi in slices(texts, _SLICE_CHARS):
             words, counts = np.unique(hash_words(texts[lo:hi], lower=True)[1], return_counts=True)
             yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
 
@@ -108,12 +111,13 @@ class BigramModel:
 
 
 def _pack_counts(block: np.ndarray) -> bytes:
-    """A block of counts in the least width that holds them."""
-    return block.astype(np.min_scalar_type(int(block.max()))).tobytes()
+    """A block of counts in the least width that holds them; most are small, so they compress well."""
+    return zlib.compress(block.astype(np.min_scalar_type(int(block.max()))).tobytes(), 1)
 
 
 def _unpack_counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype=f"u{len(data) // _BLOCK}").astype(np.int64)
+    values = zlib.decompress(data)
+    return np.frombuffer(values, dtype=f"u{len(values) // _BLOCK}").astype(np.int64)
 
 
 def _half() -> Column:
@@ -127,7 +131,7 @@ def encode_words(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            for lo, hi in slices(texts):
+            for lo, hi in slices(texts, _SLICE_CHARS):
                 counts, ids = word_ids(texts[lo:hi], vocabulary)
                 packed = np.split(ids.astype(width), np.cumsum(counts)[:-1])
                 yield batch[["doc_id", "half"]].iloc[lo:hi].assign(ids=[x.tobytes() for x in packed])
@@ -148,7 +152,7 @@ def fit_models(
     blocks = -(-(size + cells) // _BLOCK)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((4, blocks * _BLOCK), dtype=np.int64)
+        totals = np.zeros((4, blocks * _BLOCK), dtype=np.uint32)
         for batch in batches:
             for model, group in batch.groupby("model"):
                 packed = group["ids"].tolist()
@@ -157,9 +161,10 @@ def fit_models(
                     counts = np.array([len(x) // width.itemsize for x in packed[lo:hi]])
                     before = preceding_ids(counts, ids, size - 1)
                     own = totals[model]
-                    own[:size] += np.bincount(ids, minlength=size)
+                    own[:size] += np.bincount(ids, minlength=size).astype(np.uint32)
                     own[size - 1] += int((counts > 0).sum())
-                    own[size : size + cells] += np.bincount(_pair_cells(before, ids, cells), minlength=cells)
+                    pairs = np.bincount(_pair_cells(before, ids, cells), minlength=cells)
+                    own[size : size + cells] += pairs.astype(np.uint32)
         for model, row in enumerate(totals):
             for k, block in enumerate(row.reshape(-1, _BLOCK)):
                 if block.any():
@@ -201,7 +206,7 @@ def score_domain(
         for half, group in (pair for batch in batches for pair in batch.groupby("half")):
             models = fitted[1 - half]
             texts = group["text"].tolist()
-            for lo, hi in slices(texts):
+            for lo, hi in slices(texts, _SLICE_CHARS):
                 counts, ids = word_ids(texts[lo:hi], words)
                 before = preceding_ids(counts, ids, len(words) + 1)
                 edges = np.cumsum(counts)

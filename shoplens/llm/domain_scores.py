@@ -1,20 +1,21 @@
 """Cross-entropy difference: how much likelier a text is in a target domain than in the corpus.
 
-Two word bigram models of the same order, smoothing and size share one
-vocabulary: the target model counts the target documents, the background model
-counts all of them. A document's score is the mean over its words of background
-loss minus target loss, so the more a text resembles the target domain, the
-higher it scores.
+Two word bigram models of the same order, smoothing and vocabulary are compared:
+the target model counts the target documents, the background model counts all of
+them. A document's score is the mean over its words of background loss minus
+target loss, so the more a text resembles the target domain, the higher it scores.
 
 A model knows the texts it has counted, whatever their domain. So the corpus is
 halved by text, each half gets its own pair of models, and a text is scored by
 the pair of the other half: no document, nor any exact copy of it, has shaped
 the models that judge it.
 
-The vocabulary is bounded by ``VOCABULARY`` words and each model by ``PAIR_CELLS``
-hashed pair counts, which bounds what is broadcast. All counts cover the whole
-corpus: every task adds up its own rows, and Spark adds the tasks' counts block
-by block.
+All counts are exact and grow with the corpus: words that occur ``MIN_COUNT``
+times form the vocabulary, rarer ones count as one unknown word, and every word
+pair has its own count. The counts are spread over shards of the hash space. A
+chunk of documents sends each shard its distinct words or pairs with their
+counts and is told how often the other half holds them, so no task sees a whole
+model and a frequent word is one entry per chunk.
 
 Defined results for odd input: a text without words (or null) has a score of 0
 and null losses; where the other half has no target documents, scores are 0;
@@ -23,9 +24,7 @@ repeated rows count as often as they occur; an empty table gives an empty result
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,201 +32,195 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.catalog import load_table
-from shoplens.llm.words import hash_words, slices
+from shoplens.llm.chunks import CHUNK_CHARS, LEAST_SHARDS, SHARD_CHARS, by_shard, pack, unpack
+from shoplens.llm.words import hash_words, mix
 from shoplens.session import checkpoint_dir
 
-VOCABULARY = 50_000
-PAIR_CELLS = 1 << 20
-_BLOCK = 1 << 14
+MIN_COUNT = 3
 _SMOOTHING = 5.0
-#: Texts are hashed in smaller slices than elsewhere, since the counts of four models take room too.
-_SLICE_CHARS = 1_000_000
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = batch["text"].tolist()
-        for lo, hi in slices(texts, _SLICE_CHARS):
-            words, counts = np.unique(hash_words(texts[lo:hi], lower=True)[1], return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
-
-
-def shared_vocabulary(documents: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Sorted hashes of the ``size`` most frequent words of the whole corpus.
-
-    A histogram over levels of frequency tells which words can be among them, so
-    only about ``size`` words in all are ranked, however many tasks hold words.
-    """
-    checkpoint_dir(documents.sparkSession)
-    found = documents.select("text").mapInPandas(_word_counts, "word bigint, n bigint")
-    counts = found.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    level = F.floor(16 * F.log2("n"))
-    least = words = 0
-    # Counts are 64-bit numbers, so there are at most about a thousand levels.
-    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
-        least, words = row["level"], words + row["words"]
-        if words >= size:
-            break
-    top = counts.where(level >= least).orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()["word"]
-    return np.sort(top.to_numpy(dtype=np.int64).view(np.uint64))
-
-
-def word_ids(texts: list[str | None], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(words per text, ids of all words in order); unknown words share the id after the last known one."""
+#: Stand for the hash of any rare word and of the place before a text's first word.
+_UNKNOWN, _START = np.uint64(1), np.uint64(2)
+_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+#: Rows that hold a shard's totals instead of an answer to a chunk.
+_TOTALS = -1
+_REPORT = "shard int, chunk bigint, hashes binary, counts binary"
+_ANSWER = "chunk bigint, shard int, counts binary"
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in the least width that holds them; most are small."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _unpack_counts(data: bytes, rows: int, length: int) -> np.ndarray:
+    return np.frombuffer(data, dtype=f"u{len(data) // (rows * length)}").reshape(rows, length).astype(np.int64)
+
+
+def _report(chunk: int, keys: np.ndarray, in_target: np.ndarray, shards: int) -> pd.DataFrame:
+    """Per shard the distinct keys of a chunk and how often all and the target documents hold them."""
+    found, total = np.unique(keys, return_counts=True)
+    counts = np.stack([total, np.zeros_like(total)])
+    own, total = np.unique(keys[in_target], return_counts=True)
+    counts[1, np.searchsorted(found, own)] = total
+    rows = [(shard, chunk, pack(found[own]), _pack_counts(counts[:, own])) for shard, own in by_shard(found, shards)]
+    return pd.DataFrame(rows, columns=["shard", "chunk", "hashes", "counts"])
+
+
+def _add_reports(reports: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """(places of each report's keys, counts by half, model and place) of one shard."""
+    asked = [unpack(h) for h in reports["hashes"]]
+    keys, place = np.unique(np.concatenate(asked), return_inverse=True)
+    places = np.split(place, np.cumsum([len(own) for own in asked])[:-1])
+    totals = np.zeros((2, 2, len(keys)), dtype=np.int64)
+    for chunk, own, counts in zip(reports["chunk"], places, reports["counts"], strict=True):
+        totals[chunk % 2][:, own] += _unpack_counts(counts, 2, len(own))
+    return places, totals
+
+
+def _answer_words(reports: pd.DataFrame) -> pd.DataFrame:
+    """Per chunk the other half's counts plus one, or zeros for rare words; and the totals of the shard."""
+    places, totals = _add_reports(reports)
+    known = totals[:, 0].sum(axis=0) >= MIN_COUNT
+    answers = (totals + 1) * known
+    shard = reports["shard"].iloc[0]
+    rows = [
+        (chunk, shard, _pack_counts(answers[1 - chunk % 2][:, own]))
+        for chunk, own in zip(reports["chunk"], places, strict=True)
+    ]
+    sums = [*totals.sum(axis=2).ravel(), *totals[:, :, ~known].sum(axis=2).ravel(), known.sum()]
+    rows.append((_TOTALS, shard, np.array(sums, dtype=np.int64).tobytes()))
+    return pd.DataFrame(rows, columns=["chunk", "shard", "counts"])
+
+
+def _answer_pairs(reports: pd.DataFrame) -> pd.DataFrame:
+    """Per chunk the other half's counts."""
+    places, totals = _add_reports(reports)
+    rows = [
+        (chunk, shard, _pack_counts(totals[1 - chunk % 2][:, own]))
+        for chunk, shard, own in zip(reports["chunk"], reports["shard"], places, strict=True)
+    ]
+    return pd.DataFrame(rows, columns=["chunk", "shard", "counts"])
+
+
+def _read_answers(answers: pd.DataFrame, keys: np.ndarray, shards: int) -> np.ndarray:
+    """The counts (all, target) that the shards gave for the sorted distinct ``keys``."""
+    told = dict(zip(answers["shard"], answers["counts"], strict=True))
+    parts = [_unpack_counts(told[shard], 2, own.stop - own.start) for shard, own in by_shard(keys, shards)]
+    return np.concatenate([*parts, np.zeros((2, 0), dtype=np.int64)], axis=1)
+
+
+def _words_with_start(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """(keys per text, all keys in order): each text that has words begins with the start key."""
     counts, words = hash_words(texts, lower=True)
-    ids = np.searchsorted(vocabulary, words)
-    if len(vocabulary):
-        ids[vocabulary[np.minimum(ids, len(vocabulary) - 1)] != words] = len(vocabulary)
-    return counts, ids
-
-
-def preceding_ids(counts: np.ndarray, ids: np.ndarray, start: int) -> np.ndarray:
-    """The id before each word, which is ``start`` for the first word of a text."""
-    before = np.concatenate([[start], ids[:-1]])[: len(ids)]
-    before[(np.cumsum(counts) - counts)[counts > 0]] = start
-    return before
-
-
-def _pair_cells(before: np.ndarray, ids: np.ndarray, cells: int) -> np.ndarray:
-    pair = before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64)
-    mixed = (pair ^ pair >> np.uint64(29)) * _MULTIPLIER
-    return ((mixed ^ mixed >> np.uint64(32)) * _MULTIPLIER >> np.uint64(33)).astype(np.int64) % cells
+    begin = (np.cumsum(counts) - counts)[counts > 0]
+    return counts + (counts > 0), np.insert(words, begin, _START)
 
 
-@dataclass(frozen=True)
-class BigramModel:
-    """Counts of words (by id) and of hashed word pairs."""
+def _in_target(chunk: pd.DataFrame, marks: pd.DataFrame, counts: np.ndarray) -> np.ndarray:
+    ids = np.concatenate([*marks["ids"].dropna(), np.zeros(0, dtype=np.int64)]).astype(np.int64)
+    return np.repeat((chunk["doc_id"].isin(ids) & chunk["has_id"]).to_numpy(dtype=bool), counts)
 
-    words: np.ndarray
-    pairs: np.ndarray
 
-    def loss(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Negative log probability of each word after the one before it."""
-        single = (self.words[ids] + 0.5) / (self.words.sum() + 0.5 * len(self.words))
-        context = self.words[before]
-        pairs = np.minimum(self.pairs[_pair_cells(before, ids, len(self.pairs))], context)
-        return -np.log((pairs + _SMOOTHING * single) / (context + _SMOOTHING))
+def _known_words(keys: np.ndarray, answers: pd.DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys with rare words replaced, whether each is known, counts of each in the other half)."""
+    distinct = np.unique(keys)
+    counts = _read_answers(answers, distinct, shards)[:, np.searchsorted(distinct, keys)]
+    known = counts[0] > 0
+    return np.where(known, keys, _UNKNOWN), known, counts - 1
 
 
-def _pack_counts(block: np.ndarray) -> bytes:
-    """A block of counts in the least width that holds them; most are small, so they compress well."""
-    return zlib.compress(block.astype(np.min_scalar_type(int(block.max()))).tobytes(), 1)
+def _pairs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places of all words but the start keys, hash of each with the key before it)."""
+    first = np.zeros(len(keys), dtype=bool)
+    first[(np.cumsum(counts) - counts)[counts > 0]] = True
+    at = np.flatnonzero(~first)
+    return at, mix(mix(keys[at - 1]) * _MULTIPLIER + keys[at])
 
 
-def _unpack_counts(data: bytes) -> np.ndarray:
-    values = zlib.decompress(data)
-    return np.frombuffer(values, dtype=f"u{len(values) // _BLOCK}").astype(np.int64)
+def _place(key: Column, chunks: int) -> Column:
+    return 2 * F.pmod(F.xxhash64(key.cast("long")), F.lit(chunks))
 
 
-def _half() -> Column:
-    return F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")
+def score_domain(documents: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per document: number of words, mean loss under both models of the other half and their difference.
 
-
-def encode_words(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """(doc_id, half, word ids packed as numbers of the least width that holds them)."""
-    width = np.min_scalar_type(len(vocabulary) + 1)
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for lo, hi in slices(texts, _SLICE_CHARS):
-                counts, ids = word_ids(texts[lo:hi], vocabulary)
-                packed = np.split(ids.astype(width), np.cumsum(counts)[:-1])
-                yield batch[["doc_id", "half"]].iloc[lo:hi].assign(ids=[x.tobytes() for x in packed])
-
-    return documents.select("doc_id", "text", _half()).mapInPandas(encode, "doc_id bigint, half int, ids binary")
-
-
-def fit_models(
-    documents: DataFrame, targets: DataFrame, vocabulary: np.ndarray, cells: int = PAIR_CELLS
-) -> list[tuple[BigramModel, BigramModel]]:
-    """Target and background model of each half; ``targets`` holds the doc_id of the target documents.
-
-    Finding the target documents may shuffle all of them, so they travel as
-    packed word ids, which take a fraction of the room of their texts.
+    ``targets`` holds the doc_id of the target documents.
     """
-    size = len(vocabulary) + 2
-    width = np.min_scalar_type(size - 1)
-    blocks = -(-(size + cells) // _BLOCK)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((4, blocks * _BLOCK), dtype=np.uint32)
-        for batch in batches:
-            for model, group in batch.groupby("model"):
-                packed = group["ids"].tolist()
-                for lo, hi in slices(packed):
-                    ids = np.frombuffer(b"".join(packed[lo:hi]), dtype=width).astype(np.int64)
-                    counts = np.array([len(x) // width.itemsize for x in packed[lo:hi]])
-                    before = preceding_ids(counts, ids, size - 1)
-                    own = totals[model]
-                    own[:size] += np.bincount(ids, minlength=size).astype(np.uint32)
-                    own[size - 1] += int((counts > 0).sum())
-                    pairs = np.bincount(_pair_cells(before, ids, cells), minlength=cells)
-                    own[size : size + cells] += pairs.astype(np.uint32)
-        for model, row in enumerate(totals):
-            for k, block in enumerate(row.reshape(-1, _BLOCK)):
-                if block.any():
-                    yield pd.DataFrame({"model": [model], "block": [k], "counts": [_pack_counts(block)]})
-
-    def add(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(_BLOCK, dtype=np.int64)
-        for row in rows:
-            for counts in row["counts"]:
-                total += _unpack_counts(counts)
-        yield row[["model", "block"]].head(1).assign(counts=[_pack_counts(total)])
-
-    schema = "model int, block bigint, counts binary"
-    add.__annotations__ = {"rows": Iterator[pd.DataFrame], "return": Iterator[pd.DataFrame]}
-    marks = targets.select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    marked = encode_words(documents, vocabulary).join(marks, "doc_id", "left")
-    model = 2 * F.col("half") + F.coalesce("is_target", F.lit(False)).cast("int")
-    marked = marked.select("ids", model.alias("model"))
-    totals = np.zeros((4, blocks, _BLOCK))
-    # The blocks of four models of fixed size.
-    for row in marked.mapInPandas(count, schema).groupBy("model", "block").applyInPandas(add, schema).collect():
-        totals[row["model"], row["block"]] = _unpack_counts(row["counts"])
-    totals = totals.reshape(4, -1)[:, : size + cells]
-    fitted = []
-    for other, target in (totals[:2], totals[2:]):
-        pair = (target, other + target)
-        fitted.append(tuple(BigramModel(t[:size].astype(np.float32), t[size:].astype(np.float32)) for t in pair))
-    return fitted
-
-
-def score_domain(
-    documents: DataFrame, vocabulary: np.ndarray, halves: list[tuple[BigramModel, BigramModel]]
-) -> DataFrame:
-    """Per document: number of words, mean loss under both models of the other half and their difference."""
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, halves))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, fitted = shared.value
-        for half, group in (pair for batch in batches for pair in batch.groupby("half")):
-            models = fitted[1 - half]
-            texts = group["text"].tolist()
-            for lo, hi in slices(texts, _SLICE_CHARS):
-                counts, ids = word_ids(texts[lo:hi], words)
-                before = preceding_ids(counts, ids, len(words) + 1)
-                edges = np.cumsum(counts)
-                out = {"doc_id": group["doc_id"].iloc[lo:hi].array, "n_words": counts}
-                for name, model in zip(("target_loss", "background_loss"), models, strict=True):
-                    total = np.concatenate([[0.0], np.cumsum(model.loss(before, ids), dtype=np.float64)])
-                    mean = (total[edges] - total[edges - counts]) / np.maximum(counts, 1)
-                    out[name] = np.where(counts > 0, mean, np.nan)
-                difference = np.nan_to_num(out["background_loss"] - out["target_loss"])
-                out["score"] = difference if models[0].words.any() else np.zeros(hi - lo)
-                yield pd.DataFrame(out)
-
-    scored = documents.select("doc_id", "text", _half()).mapInPandas(
-        score, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double"
+    checkpoint_dir(documents.sparkSession)
+    characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    chunks = characters // (2 * CHUNK_CHARS) + 1
+    shards = max(LEAST_SHARDS, characters // SHARD_CHARS + 1)
+    # A chunk holds texts of one half only: the half is its last bit. Copies of a text are dealt by their ids.
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    texts = documents.select(
+        (_place(F.coalesce("doc_id", F.xxhash64("text")), chunks) + half).alias("chunk"),
+        F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"),
+        F.col("doc_id").isNotNull().alias("has_id"),
+        "text",
+    ).groupBy("chunk")
+    place = _place(F.col("doc_id"), chunks)
+    marks = (
+        targets.where("doc_id is not null")
+        .select(F.col("doc_id").cast("long").alias("doc_id"))
+        .distinct()
+        .select("doc_id", F.explode(F.array(place, place + 1)).alias("chunk"))
+        .groupBy("chunk")
+        .agg(F.collect_list("doc_id").alias("ids"))
+    )
+
+    def report_words(key: tuple, chunk: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
+        counts, keys = _words_with_start(chunk["text"].tolist())
+        return _report(key[0], keys, _in_target(chunk, marks, counts), shards)
+
+    words = texts.cogroup(marks.groupBy("chunk")).applyInPandas(report_words, _REPORT)
+    words = words.groupBy("shard").applyInPandas(_answer_words, _ANSWER).checkpoint()
+    # Nine numbers per shard.
+    sums = [np.frombuffer(r["counts"], dtype=np.int64) for r in words.where(F.col("chunk") == _TOTALS).collect()]
+    sums = np.sum([np.zeros(9, dtype=np.int64), *sums], axis=0)
+    totals, unknown, vocabulary = sums[:4].reshape(2, 2), sums[4:8].reshape(2, 2), int(sums[8]) + 1
+    words = words.where(F.col("chunk") != _TOTALS)
+
+    def report_pairs(key: tuple, chunk: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        counts, keys = _words_with_start(chunk["text"].tolist())
+        at, pairs = _pairs(_known_words(keys, told[told["ids"].isna()], shards)[0], counts)
+        return _report(key[0], pairs, _in_target(chunk, told, counts)[at], shards)
+
+    told = words.unionByName(marks, allowMissingColumns=True)
+    pairs = texts.cogroup(told.groupBy("chunk")).applyInPandas(report_pairs, _REPORT)
+    pairs = pairs.groupBy("shard").applyInPandas(_answer_pairs, _ANSWER)
+
+    def score(key: tuple, chunk: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        other = 1 - key[0] % 2
+        counts, keys = _words_with_start(chunk["text"].tolist())
+        keys, known, single = _known_words(keys, told[~told["of_pairs"]], shards)
+        single = np.where(known, single, unknown[other][:, None])
+        at, pairs = _pairs(keys, counts)
+        distinct = np.unique(pairs)
+        together = _read_answers(told[told["of_pairs"]], distinct, shards)[:, np.searchsorted(distinct, pairs)]
+        share = (single[:, at] + 0.5) / (totals[other][:, None] + 0.5 * vocabulary)
+        loss = -np.log((together + _SMOOTHING * share) / (single[:, at - 1] + _SMOOTHING))
+        n_words = np.maximum(counts - 1, 0)
+        edges = np.cumsum(n_words)
+        out = {"doc_id": chunk["doc_id"], "has_id": chunk["has_id"], "n_words": n_words}
+        for name, own in zip(("background_loss", "target_loss"), loss, strict=True):
+            total = np.concatenate([[0.0], np.cumsum(own)])
+            out[name] = (total[edges] - total[edges - n_words]) / np.maximum(n_words, 1)
+        out["score"] = (out["background_loss"] - out["target_loss"]) * bool(totals[other, 1])
+        return pd.DataFrame(out)
+
+    told = words.withColumn("of_pairs", F.lit(False)).union(pairs.withColumn("of_pairs", F.lit(True)))
+    scored = texts.cogroup(told.groupBy("chunk")).applyInPandas(
+        score, "doc_id bigint, has_id boolean, n_words bigint, target_loss double, background_loss double, score double"
+    )
+    return scored.select(
+        F.when(F.col("has_id"), F.col("doc_id")).alias("doc_id"),
+        "n_words",
+        *[F.when(F.col("n_words") > 0, F.col(c)).alias(c) for c in ("target_loss", "background_loss")],
+        "score",
     )
-    return scored.withColumns({c: F.when(F.col("n_words") > 0, F.col(c)) for c in ("target_loss", "background_loss")})
 
 
 def document_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents against those that are labelled as good text."""
     documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = load_table(spark, data_dir, "labels").where("quality = 1")
-    vocabulary = shared_vocabulary(documents)
-    return score_domain(documents, vocabulary, fit_models(documents, good, vocabulary))
+    return score_domain(documents, load_table(spark, data_dir, "labels").where("quality = 1"))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -155,16 +156,6 @@ def test_minimum_cut_matches_brute_force():
         assert cost(main_text.minimum_cut(scores, edges)) == pytest.approx(best)
 
 
-def test_vocabulary_holds_the_most_frequent_words(spark):
-    # Made-up text in which word k occurs k times.
-    texts = [" ".join([f"w{k}"] * k) for k in range(1, 60)]
-    documents = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string")
-    for size in (0, 1, 7, 59, 100):
-        frequent = [f"w{k}" for k in range(59, max(59 - size, 0), -1)]
-        expected = np.sort(hash_words(frequent)[1])
-        assert domain_scores.shared_vocabulary(documents, size).tolist() == expected.tolist()
-
-
 def test_words_merged_together_equal_words_merged_alone():
     model = subwords.SubwordModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), dropout=0.3)
     random = np.random.default_rng(5)
@@ -196,15 +187,16 @@ def test_subwords_without_dropout_equal_the_library_and_round_trip_with_it(odd_d
 def test_domain_scores_prefer_the_target(spark, odd_documents):
     rows = [(i, f"{'red green blue' if i % 2 else 'one two three'} {'tree' if i % 2 else 'four'} " * 5 + " " * i, i % 2 == 1) for i in range(40)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, is_target boolean")
-    vocabulary = domain_scores.shared_vocabulary(df)
-    assert len(vocabulary) == 8
-    models = domain_scores.fit_models(df.where("doc_id >= 10"), df.where("is_target"), vocabulary, cells=1 << 12)
-    assert [sum(half[k].words.sum() for half in models) for k in (0, 1)] == [15 * 21, 30 * 21]
-    scores = {r["doc_id"]: r["score"] for r in domain_scores.score_domain(df, vocabulary, models).collect()}
-    assert all((s > 0) == (i % 2 == 1) for i, s in scores.items())
-    odd = domain_scores.score_domain(odd_documents, vocabulary, models).collect()
-    assert len(odd) == len(ODD_TEXTS) + 1
+    targets = df.where("is_target")
+    scores = {r["doc_id"]: r["score"] for r in domain_scores.score_domain(df, targets).collect()}
+    assert len(scores) == 40 and all((s > 0) == (i % 2 == 1) for i, s in scores.items())
+    together = df.select("doc_id", "text").union(odd_documents.select(F.col("doc_id") + 100, "text"))
+    together = together.union(spark.createDataFrame([(None, "red green"), (None, None)], "doc_id bigint, text string"))
+    rows = domain_scores.score_domain(together, targets).collect()
+    odd = [r for r in rows if r["doc_id"] is None or r["doc_id"] >= 100]
+    assert len(odd) == len(ODD_TEXTS) + 3 and len(rows) == len(odd) + 40
     assert all(r["score"] == 0 and r["target_loss"] is None for r in odd if not r["n_words"])
+    assert {r["doc_id"]: r["n_words"] for r in odd if r["doc_id"]} == {i + 100: len(words_of(t)) for i, t in enumerate(ODD_TEXTS)}
 
 
 def test_domain_scores_do_not_tell_which_texts_were_counted(spark):
@@ -213,12 +205,39 @@ def test_domain_scores_do_not_tell_which_texts_were_counted(spark):
     words = [f"w{n}" for n in range(3000)]
     rows = [(i, " ".join(random.choice(words, 100))) for i in range(200)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string")
-    vocabulary = domain_scores.shared_vocabulary(df)
-    models = domain_scores.fit_models(df, df.where("doc_id % 2 = 0"), vocabulary)
-    scores = domain_scores.score_domain(df, vocabulary, models).toPandas().set_index("doc_id")["score"]
+    scores = domain_scores.score_domain(df, df.where("doc_id % 2 = 0")).toPandas().set_index("doc_id")["score"]
     assert abs(scores[scores.index % 2 == 0].mean() - scores[scores.index % 2 == 1].mean()) < 0.05
 
 
+def test_domain_scores_rest_on_exact_counts_of_a_growing_vocabulary(spark):
+    random = np.random.default_rng(4)
+    # Invented words: over 60,000 that are frequent enough, some rare ones, and more than 500,000 pairs.
+    texts = [[f"w{n}" for n in random.integers(0, 70_000, 2000)] + [f"rare{i}", "the", "end"] for i in range(300)]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    half = {r[0]: r[1] for r in df.select("doc_id", F.expr("pmod(xxhash64(text), 2)")).collect()}
+    frequency = Counter(itertools.chain(*texts))
+    known = {w for w, n in frequency.items() if n >= domain_scores.MIN_COUNT} | {"<start>"}
+    assert len(known) > 60_000
+    texts = [["<start>", *(w if w in known else "<unknown>" for w in t)] for t in texts]
+
+    def mean_loss(i, targets_only):
+        single, pairs = models[1 - half[i], targets_only]
+        total, size = 0, single.total() + 0.5 * (len(known) + 1)
+        for pair in itertools.pairwise(texts[i]):
+            share = (single[pair[1]] + 0.5) / size
+            total -= np.log((pairs[pair] + 5 * share) / (single[pair[0]] + 5))
+        return total / (len(texts[i]) - 1)
+
+    models = {}
+    for h, targets_only in itertools.product((0, 1), (False, True)):
+        own = [t for i, t in enumerate(texts) if half[i] == h and (i % 3 == 0 or not targets_only)]
+        models[h, targets_only] = Counter(itertools.chain(*own)), Counter(itertools.chain(*map(itertools.pairwise, own)))
+    for r in domain_scores.score_domain(df, df.where("doc_id % 3 = 0")).where("doc_id < 10").collect():
+        assert r["background_loss"] == pytest.approx(mean_loss(r["doc_id"], False))
+        assert r["target_loss"] == pytest.approx(mean_loss(r["doc_id"], True))
+        assert r["score"] == pytest.approx(r["background_loss"] - r["target_loss"])
+
+
 def test_packed_pieces_carry_the_library_ids(odd_documents):
     from tokenizers import Tokenizer
 
@@ -263,6 +282,4 @@ def test_empty_tables(spark, odd_documents):
     assert packing.pack_documents(empty, folder).count() == 0
     assert subwords.encode_documents(empty, os.path.join(folder, "piece_bpe_32k.model")).count() == 0
     assert quality_classifier.score_quality(empty, quality_classifier.fit_trees(np.zeros((0, 3)), np.zeros(0))).count() == 0
-    vocabulary = domain_scores.shared_vocabulary(empty)
-    models = domain_scores.fit_models(empty, empty, vocabulary)
-    assert domain_scores.score_domain(empty, vocabulary, models).count() == 0
+    assert domain_scores.score_domain(empty, empty).count() == 0

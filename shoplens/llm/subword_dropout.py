@@ -1,11 +1,15 @@
 """Encode texts with a SentencePiece BPE model and seeded merge dropout, and decode them.
 
 Merges wait in an agenda ordered by the model's scores. A merge that comes up is
-skipped when a hash keyed by the seed, the document's variant, the word and the
-merge falls below the dropout rate, so a text gets another segmentation for every
-seed, always the same one for one seed, and always one that decodes to the text.
-Words repeat, so their segmentations are remembered per variant. New words of a
-batch are merged together, each by its own agenda, as columns of one matrix.
+skipped when a hash keyed by the seed, the document, the word's place in it and the
+merge falls below the dropout rate. So every occurrence of a word is segmented on
+its own, a text gets another segmentation for every seed, always the same one for
+one seed, and always one that decodes to the text.
+
+Words repeat, so their segmentations without dropout are remembered with the merges
+that lead there. An occurrence that skips none of these merges has that segmentation;
+all others are merged anew, many together, each by its own agenda, as columns of one
+matrix.
 
 Defined results for odd input: a null or empty text has no ids and decodes to an
 empty text; characters outside the vocabulary become bytes; repeated rows get
@@ -19,9 +23,9 @@ import heapq
 import os
 import re
 import struct
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,12 +33,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.catalog import load_table
-from shoplens.llm.words import slices
+from shoplens.llm.words import mix, slices
 
 DROPOUT = 0.1
-#: Documents are dealt by id into this many variants, each with its own skipped merges.
-VARIANTS = 2
-#: Words remembered per variant in each of two generations.
+#: Words remembered in each of two generations.
 _CACHED_WORDS = 100_000
 #: Parts of at most this many characters are merged together, about so many at a time.
 _MATRIX_CHARS = 64
@@ -70,8 +72,9 @@ class SubwordModel:
                 self._ids[piece] = i
                 self._scores[piece] = -model.get_score(i)
                 self._decoded.append(piece.replace(_SPACE, " ").encode())
-        # Per variant, the ids of each known part as bytes: those in use and an older generation.
-        self._known: dict[int, tuple[dict[str, bytes], dict[str, bytes]]] = {}
+        # The ids of each known part without dropout and the merges that lead there: those in use and an older generation.
+        self._known: dict[str, tuple[bytes, bytes]] = {}
+        self._older: dict[str, tuple[bytes, bytes]] = {}
         # The first piece of each character; -1 where it takes several bytes or marks the end of a word.
         self._letters = np.full(0x110000, -1, dtype=np.int32)
         self._letters[1:128] = self._bytes[1:128]
@@ -92,11 +95,21 @@ class SubwordModel:
         self._chars = np.zeros(len(scores), dtype=np.int64)
         self._chars[list(self._ids.values())] = list(map(len, self._ids))
 
-    def _key(self, word: str, variant: int) -> int:
-        return zlib.crc32(f"{self._seed} {variant} {word}".encode("utf-8", "surrogatepass")) if self._limit else 0
+    def _keys(self, documents: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A 32-bit key for each word occurrence, from the seed, its document's id and its place there."""
+        seeded = mix(documents.astype(np.int64).view(np.uint64) ^ mix(np.array([self._seed]).astype(np.uint64)))
+        return mix(seeded + places.astype(np.uint64)) >> np.uint64(32)
+
+    def _skipped(self, keys: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """Whether occurrences skip merges, each given as its start << 8 | its length."""
+        drawn = (keys ^ merges.astype(np.uint64) * np.uint64(0x9E3779B1)) * np.uint64(0x85EBCA6B)
+        return (drawn >> np.uint64(8) & np.uint64(0xFFFFFFFF)) < np.uint64(self._limit)
 
-    def segment(self, word: str, variant: int = 0) -> list[str]:
-        """Pieces of one part of a text; parts are merged in the order of the model's scores."""
+    def segment(self, word: str, key: int | None = None, done: list[int] | None = None) -> list[str]:
+        """Pieces of one part of a text; parts are merged in the order of the model's scores.
+
+        Without a ``key`` no merge is skipped. The merges are added to ``done``.
+        """
         pieces = list(word)
         if _SPACE in pieces:
             # A literal mark for spaces is no space: it is spelled in bytes.
@@ -111,8 +124,7 @@ class SubwordModel:
                 agenda.append((score, i, merged))
         heapq.heapify(agenda)
         before, after = list(range(-1, len(pieces) - 1)), [*range(1, len(pieces)), -1]
-        limit = self._limit
-        key = self._key(word, variant)
+        limit = self._limit if key is not None else 0
         while agenda:
             _, left, merged = pop(agenda)
             right = after[left]
@@ -121,6 +133,8 @@ class SubwordModel:
                 continue
             if limit and (key ^ (left << 8 | len(merged)) * 0x9E3779B1) * 0x85EBCA6B >> 8 & 0xFFFFFFFF < limit:
                 continue
+            if done is not None:
+                done.append(left << 8 | len(merged))
             pieces[left], pieces[right] = merged, ""
             after[left] = right = after[right]
             if right >= 0:
@@ -137,8 +151,10 @@ class SubwordModel:
                     push(agenda, (score, left, both))
         return [p for p in pieces if p]
 
-    def _encode_part(self, word: str, variant: int) -> bytes:
-        pieces = self.segment(word, variant)
+    def _encode_part(self, word: str, key: int | None = None) -> tuple[bytes, bytes]:
+        """(ids, merges that lead to them) of one part."""
+        done: list[int] = []
+        pieces = self.segment(word, key, done)
         ids = list(map(self._ids.get, pieces))
         if None in ids:
             ids = []
@@ -146,21 +162,19 @@ class SubwordModel:
                 known = self._ids.get(piece)
                 spelled = piece.lstrip("\0").encode("utf-8", "surrogatepass") or b"\0"
                 ids.extend([known] if known is not None else [self._bytes[b] for b in spelled])
-        return struct.pack(f"<{len(ids)}i", *ids)
+        return struct.pack(f"<{len(ids)}i", *ids), struct.pack(f"<{len(done)}q", *done)
 
-    def _waiting(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, keys: np.ndarray) -> tuple:
+    def _waiting(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, keys: np.ndarray | None) -> tuple:
         """(place in the agenda, merged piece) of neighbouring pieces, the left one starting ``at``."""
         pairs = left << 32 | right
         found = np.searchsorted(self._pairs, pairs)
         merged = self._merged[found]
         waits = self._pairs[found] == pairs
-        if self._limit:
-            span = (at << 8 | self._chars[merged]).astype(np.uint64) * np.uint64(0x9E3779B1)
-            drawn = (keys ^ span) * np.uint64(0x85EBCA6B) >> np.uint64(8) & np.uint64(0xFFFFFFFF)
-            waits &= drawn >= np.uint64(self._limit)
+        if keys is not None:
+            waits &= ~self._skipped(keys, at << 8 | self._chars[merged])
         return np.where(waits, self._rank[merged] << 8 | at, _NONE), merged
 
-    def _encode_together(self, words: list[str], variant: int) -> list[bytes]:
+    def _encode_together(self, words: list[str], keys: np.ndarray | None = None) -> list[tuple[bytes, bytes]]:
         """``_encode_part`` of many short words: row by row their letters, column by column their agendas."""
         width = max(map(len, words))
         letters = "".join([word.ljust(width, "\0") for word in words]).encode("utf-32-le", "surrogatepass")
@@ -168,11 +182,11 @@ class SubwordModel:
         pieces = np.full((width + 1, len(words)), -1, dtype=np.int64)
         pieces[:width] = self._letters[np.frombuffer(letters, dtype=np.uint32).reshape(-1, width).T]
         odd = np.flatnonzero(np.count_nonzero(pieces >= 0, axis=0) < list(map(len, words)))
-        keys = np.array([self._key(word, variant) for word in words], dtype=np.uint64)
         rows = np.arange(width + 1)[:, None]
         after = np.repeat(np.minimum(rows + 1, width), len(words), axis=1)
         before = np.repeat(np.where(rows > 0, rows - 1, width), len(words), axis=1)
         agenda, merges = self._waiting(pieces, np.roll(pieces, -1, axis=0), rows, keys)
+        done_by, done = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         while True:
             first = agenda.min(axis=0)
             word = np.flatnonzero(first != _NONE)
@@ -180,44 +194,54 @@ class SubwordModel:
                 break
             left = first[word] & 255
             right, merged = after[left, word], merges[left, word]
+            done_by.append(word)
+            done.append(left << 8 | self._chars[merged])
             pieces[left, word], pieces[right, word], agenda[right, word] = merged, -1, _NONE
             after[left, word] = follower = after[right, word]
             before[follower, word] = left
             leader = before[left, word]
-            key = keys[word]
+            key = None if keys is None else keys[word]
             agenda[left, word], merges[left, word] = self._waiting(merged, pieces[follower, word], left, key)
             agenda[leader, word], merges[leader, word] = self._waiting(pieces[leader, word], merged, leader, key)
         kept = pieces.T >= 0
         ends = (4 * np.cumsum(np.count_nonzero(kept, axis=1))).tolist()
         ids = pieces.T[kept].astype("<i4").tobytes()
-        encoded = [ids[a:b] for a, b in zip([0, *ends], ends)]
+        by = np.concatenate(done_by)
+        path = np.concatenate(done)[np.argsort(by, kind="stable")].astype("<i8").tobytes()
+        stops = (8 * np.cumsum(np.bincount(by, minlength=len(words)))).tolist()
+        encoded = [(ids[a:b], path[c:d]) for a, b, c, d in zip([0, *ends], ends, [0, *stops], stops)]
         for i in odd.tolist():
-            encoded[i] = self._encode_part(words[i], variant)
+            encoded[i] = self._encode_part(words[i], None if keys is None else int(keys[i]))
         return encoded
 
-    def _learn(self, parts: set[str], variant: int) -> dict[str, bytes]:
-        """The known parts of a variant, with ``parts`` among them.
+    def _encode_parts(self, words: list[str], keys: np.ndarray | None = None) -> Iterator[tuple[bytes, bytes]]:
+        """``_encode_part`` of many parts, which are ordered by length."""
+        short = bisect.bisect(words, _MATRIX_CHARS, key=len)
+        for i in range(0, short, _MATRIX_WORDS):
+            own = slice(i, min(i + _MATRIX_WORDS, short))
+            yield from self._encode_together(words[own], None if keys is None else keys[own])
+        for i in range(short, len(words)):
+            yield self._encode_part(words[i], None if keys is None else int(keys[i]))
+
+    def _learn(self, parts: set[str]) -> dict[str, tuple[bytes, bytes]]:
+        """The known parts, with ``parts`` among them.
 
         A full dictionary becomes the older generation; what is used again moves back,
         so frequent parts stay known in bounded memory.
         """
-        known, older = self._known.get(variant, ({}, {}))
-        if len(known) >= _CACHED_WORDS:
-            known, older = {}, known
-        self._known[variant] = known, older
+        if len(self._known) >= _CACHED_WORDS:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         missing = parts - known.keys()
         again = missing & older.keys()
         known.update(zip(again, map(older.__getitem__, again)))
         new = sorted(missing - again, key=len)
-        short = bisect.bisect(new, _MATRIX_CHARS, key=len)
-        for i in range(0, short, _MATRIX_WORDS):
-            words = new[i : min(i + _MATRIX_WORDS, short)]
-            known.update(zip(words, self._encode_together(words, variant)))
-        known.update((word, self._encode_part(word, variant)) for word in new[short:])
+        known.update(zip(new, self._encode_parts(new)))
         return known
 
-    def encode_all(self, texts: Sequence[str], variant: int = 0) -> list[np.ndarray]:
-        """Ids of whole texts, each read as if one space stood before it."""
+    def encode_all(self, texts: Sequence[str], documents: Sequence[int] | None = None) -> list[np.ndarray]:
+        """Ids of whole texts, each read as if one space stood before it; ``documents`` are their ids (or all 0)."""
+        documents = np.zeros(len(texts), dtype=np.int64) if documents is None else np.asarray(documents)
         encoded = []
         for begin, end in slices(texts):
             # Between single spaces the parts are the plain words.
@@ -227,13 +251,29 @@ class SubwordModel:
                 else [" " + word for word in text.split(" ")]
                 for text in texts[begin:end]
             ]
-            known = self._learn(set().union(*parts), variant)
-            encoded += [np.frombuffer(b"".join(map(known.__getitem__, own)), dtype="<i4") for own in parts]
+            known = self._learn(set().union(*parts))
+            words = list(chain.from_iterable(parts))
+            found = list(map(known.__getitem__, words))
+            ids = [own for own, _ in found]
+            counts = np.array(list(map(len, parts)), dtype=np.int64)
+            ends = np.cumsum(counts)
+            if self._limit:
+                places = np.arange(len(words)) - np.repeat(ends - counts, counts)
+                keys = self._keys(np.repeat(documents[begin:end], counts), places)
+                merges = np.frombuffer(b"".join([path for _, path in found]), dtype="<i8")
+                of_word = np.repeat(np.arange(len(words)), [len(path) // 8 for _, path in found])
+                changed = np.unique(of_word[self._skipped(keys[of_word], merges)]).tolist()
+                changed.sort(key=lambda i: len(words[i]))
+                again = self._encode_parts([words[i] for i in changed], keys[changed])
+                for i, (own, _) in zip(changed, again, strict=True):
+                    ids[i] = own
+            stops = ends.tolist()
+            encoded += [np.frombuffer(b"".join(ids[a:b]), dtype="<i4") for a, b in zip([0, *stops], stops)]
         return encoded
 
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
+    def encode(self, text: str, document: int = 0) -> np.ndarray:
         """Ids of one whole text."""
-        return self.encode_all([text], variant)[0]
+        return self.encode_all([text], [document])[0]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``encode`` was given."""
@@ -254,9 +294,8 @@ def encode_documents(documents: DataFrame, model_file: str, dropout: float = DRO
         for batch in batches:
             for begin, end in slices(batch["text"].tolist()):
                 rows = batch.iloc[begin:end]
-                ids = pd.Series(index=rows.index, dtype=object)
-                for variant, own in rows["text"].fillna("").groupby(rows["variant"]):
-                    ids[own.index] = pd.Series(model.encode_all(own.tolist(), variant), index=own.index, dtype=object)
+                encoded = model.encode_all(rows["text"].fillna("").tolist(), rows["key"].to_numpy())
+                ids = pd.Series(encoded, index=rows.index, dtype=object)
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"],
                     "ids": ids,
@@ -264,8 +303,7 @@ def encode_documents(documents: DataFrame, model_file: str, dropout: float = DRO
                     "decodes": [model.decode(i.tolist()) == (t or "") for i, t in zip(ids, rows["text"], strict=True)],
                 })
 
-    variant = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)), F.lit(0)).alias("variant")
-    return documents.select("doc_id", "text", variant).mapInPandas(
+    return documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInPandas(
         encode, "doc_id bigint, ids array<int>, n_ids bigint, decodes boolean"
     )
 

@@ -161,9 +161,26 @@ def test_words_merged_together_equal_words_merged_alone():
     random = np.random.default_rng(5)
     # Invented words of letters, bytes outside the vocabulary and marks that look like spaces.
     words = [" " + "".join(random.choice(list("aeinrstlou\n\0é日▁"), size)) for size in range(1, 60)] + ["   ", "  two"]
-    for variant in (0, 1):
-        alone = [model._encode_part(word, variant) for word in words]
-        assert model._encode_together(words, variant) == alone
+    for keys in (None, random.integers(0, 2**32, len(words)).astype(np.uint64), np.arange(len(words), dtype=np.uint64)):
+        alone = [model._encode_part(word, None if keys is None else int(keys[i])) for i, word in enumerate(words)]
+        assert model._encode_together(words, keys) == alone
+
+
+def test_every_occurrence_of_a_word_skips_its_own_merges():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = subwords.SubwordModel(path, dropout=0.1)
+    texts = ["segmentation " * 500 + "of", "segmentation " * 500 + "of"]
+    one, two = model.encode_all(texts, [1, 2])
+    assert one.tolist() != two.tolist() and model.encode(texts[0], 1).tolist() == one.tolist()
+    keys = model._keys(np.repeat([1, 2], 501), np.tile(np.arange(501), 2))
+    words = [" " + word for text in texts for word in text.split(" ")]
+    # The remembered result without dropout stands only where merging anew would give the same.
+    anew = [model._encode_part(word, int(key))[0] for word, key in zip(words, keys, strict=True)]
+    assert b"".join(anew) == one.tobytes() + two.tobytes()
+    assert len(set(anew[:500])) > 5
+    skipped = model._skipped(np.repeat(model._keys(np.arange(20_000), np.arange(20_000)), 4), np.tile([2, 258, 3, 1028], 20_000))
+    assert skipped.mean() == pytest.approx(0.1, abs=0.01)
+    assert (skipped.reshape(-1, 4).sum(axis=1) == 0).mean() == pytest.approx(0.9**4, abs=0.02)
 
 
 def test_subwords_without_dropout_equal_the_library_and_round_trip_with_it(odd_documents):

@@ -74,13 +74,21 @@ class Block:
 
 
 def _cue(tag: str, attributes: str, outer: int) -> int:
-    """1 inside content, -1 inside boilerplate, 0 unknown; the innermost hint decides."""
-    if tag in BOILERPLATE_TAGS or (attributes and _HIDDEN.search(attributes)):
-        return -1
+    """1 inside content, 0 unknown, -1 inside what a name calls boilerplate, -2 inside a boilerplate tag or hidden.
+
+    Names of wrappers often tell only what the page has besides its text, so an
+    article or main element inside is content again; nothing overrules -2.
+    """
+    if outer == -2 or tag in BOILERPLATE_TAGS or (attributes and _HIDDEN.search(attributes)):
+        return -2
+    if tag == "main":
+        return 1
     words = {w.lower() for groups in _CUE_ATTRIBUTE.findall(attributes) for w in _WORDS.findall("".join(groups))}
     if words & BOILERPLATE_WORDS and tag not in ("body", "html"):
         return -1
-    if tag in CONTENT_TAGS or words & CONTENT_WORDS:
+    if tag in CONTENT_TAGS:
+        return 1
+    if words & CONTENT_WORDS:
         return min(outer, 0) or 1
     return outer
 
@@ -139,7 +147,7 @@ def block_score(block: Block) -> float:
     """Cost of calling the block boilerplate minus the cost of calling it content."""
     words = block.text.count(" ") + 1
     length = LENGTH_SCORE * min(words / 20, 2) if words > 5 else SHORT_SCORE
-    return ANCESTOR_SCORE * block.cue + LINK_SCORE * block.linked * (block.cue <= 0) + length
+    return ANCESTOR_SCORE * max(block.cue, -1) + LINK_SCORE * block.linked * (block.cue <= 0) + length
 
 
 def smoothness_edges(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:

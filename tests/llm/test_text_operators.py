@@ -141,6 +141,17 @@ def test_main_text_of_odd_pages(spark):
     assert texts == ["News & more First paragraph with boldness, and a link. Short.", "", "", "", ""]
 
 
+def test_main_text_inside_wrappers_that_name_a_sidebar():
+    # Made-up pages.
+    text = "<p>A paragraph of the article that is long enough to be read as prose by anyone.</p>"
+    for wrapper in ("has-sidebar", "with-ads"):
+        for inner in ("article", "main", "main class=no-sidebar"):
+            page = f"<div class='{wrapper}'><{inner}>{text}</{inner.split()[0]}><div class=sidebar><p>Other things</div></div>"
+            assert main_text.main_text(page) == text[3:-4]
+    for outer in ("aside", "div hidden", "footer"):
+        assert main_text.main_text(f"<{outer}><div class=wide><article>{text}</article></div></{outer.split()[0]}>") == ""
+
+
 def test_minimum_cut_matches_brute_force():
     rng = random.Random(1)
     for _ in range(200):

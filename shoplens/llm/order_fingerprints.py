@@ -34,13 +34,22 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     position = (1 << _POSITION_BITS) - 1
     hash_only = f"~{position}L"
     bin_of = 63 - BIN_BITS
+    steps_back = f"array({', '.join(str(1 << b) for b in reversed(range(_POSITION_BITS)))})"
+    same = f"coalesce(get(_sorted, k - ({{}})) & {hash_only} = x & {hash_only}, false)"
     steps = [
         {"_words": f"split(coalesce(`{text}`, ''), ' ')"},
-        # Bin, hash and position as one positive number: sorting puts each bin's smallest k-mers first.
+        # Hash and position as one positive number: sorting puts equal k-mers side by side in text order.
         {
-            "_placed": "sort_array(transform(_words, (w, i) -> "
+            "_sorted": "sort_array(transform(_words, (w, i) -> "
             f"(shiftrightunsigned(xxhash64(w, get(_words, i + 1)), 1) & {hash_only}) | i))"
         },
+        # The occurrence number is the number of equal k-mers before, found by halving steps.
+        # Later occurrences are hashed with it; sorting again puts each bin's smallest ones first.
+        {
+            "_placed": f"sort_array(transform(_sorted, (x, k) -> if({same.format('1')}, (shiftrightunsigned(xxhash64("
+            f"x & {hash_only}, aggregate({steps_back}, 0, (n, s) -> if({same.format('n + s')}, n + s, n))), 1) "
+            f"& {hash_only}) | (x & {position}L), x)))"
+        },
         {
             "_smallest": f"filter(_placed, (x, k) -> k < 2 or shiftright(x, {bin_of}) <> "
             f"shiftright(get(_placed, k - 2), {bin_of}))"

@@ -122,6 +122,15 @@ def test_fingerprints_follow_edits(spark, odd_documents):
     assert near[4] == 1 and near[1] > 0.85 > near[2] > 0.15 > near[3]
 
 
+def test_fingerprints_tell_how_often_a_passage_repeats(spark):
+    passage = " ".join(f"w{i}" for i in range(100))
+    df = spark.createDataFrame([(n, " ".join([passage] * n)) for n in (2, 3, 100)], "n int, text string")
+    prints = order_fingerprints.with_fingerprint(df, "text", "f").select("n", "f")
+    first = prints.where("n = 2").select(F.col("f").alias("g"))
+    near = {r[0]: r[1] for r in prints.join(first).select("n", order_fingerprints.likeness("f", "g")).collect()}
+    assert near[2] == 1 and near[3] > near[100] and near[100] < 0.2
+
+
 def test_fingerprints_run_without_python(odd_documents):
     plan = order_fingerprints.compare_with_edits(odd_documents)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan

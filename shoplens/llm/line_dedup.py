@@ -98,16 +98,16 @@ class LineIndex:
     last: np.ndarray
 
     @classmethod
-    def build(cls, hashes: np.ndarray, documents: np.ndarray, last: np.ndarray) -> LineIndex:
+    def build(cls, hashes: np.ndarray, documents: np.ndarray, last: np.ndarray, most: int = _MOST) -> LineIndex:
         """Add up the documents of equal hashes and keep the largest doc_id."""
         order = np.argsort(hashes, kind="stable")
         keys, first = np.unique(hashes[order], return_index=True)
         places = PerfectHash.build(keys)
         slots = places.slots(keys)
-        arrays = np.zeros(len(keys), np.uint16), np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
+        arrays = np.zeros(len(keys), np.uint16), np.zeros(len(keys), np.min_scalar_type(most)), np.zeros(len(keys), np.int64)
         if len(keys):
             arrays[0][slots] = mix(keys).astype(np.uint16)
-            arrays[1][slots] = np.minimum(np.add.reduceat(documents[order], first), _MOST)
+            arrays[1][slots] = np.minimum(np.add.reduceat(documents[order], first), most)
             arrays[2][slots] = np.maximum.reduceat(last[order], first)
         return cls(places, *arrays)
 
@@ -131,6 +131,8 @@ def drop_shared_lines(
     ``columns`` with ``n_lines`` (before dropping) and ``n_dropped``.
     """
     chunked, shards = chunk_documents(documents, columns)
+    most = max(_MOST, min_documents)
+    width = np.min_scalar_type(most)
 
     def report(key: tuple, chunk: pd.DataFrame) -> pd.DataFrame:
         held: dict[int, set[int]] = {}
@@ -139,7 +141,7 @@ def drop_shared_lines(
                 if line is not None:
                     held.setdefault(line, set()).add(doc_id)
         hashes = np.array(sorted(held), dtype=np.uint64)
-        count = np.array([min(len(held[h]), _MOST) for h in hashes.tolist()], dtype=np.uint8)
+        count = np.array([min(len(held[h]), most) for h in hashes.tolist()], dtype=width)
         last = np.array([max(held[h]) for h in hashes.tolist()], dtype=np.int64)
         rows = [
             (shard, key[0], pack(hashes[own]), count[own].tobytes(), last[own].tobytes())
@@ -151,8 +153,9 @@ def drop_shared_lines(
         asked = [unpack(h) for h in reports["hashes"]]
         index = LineIndex.build(
             np.concatenate(asked),
-            np.frombuffer(b"".join(reports["n_documents"]), np.uint8).astype(np.int64),
+            np.frombuffer(b"".join(reports["n_documents"]), width).astype(np.int64),
             np.frombuffer(b"".join(reports["last"]), np.int64),
+            most,
         )
         rows = []
         for chunk, hashes in zip(reports["chunk"], asked, strict=True):

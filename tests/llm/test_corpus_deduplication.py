@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from shoplens.llm import chunks, line_dedup, near_duplicates, passage_dedup
 from shoplens.llm.components import connected_components
 
@@ -142,3 +143,11 @@ def test_pipeline_keeps_one_copy_and_packs_everything(spark, small_dir):
     assert len(texts) == len(set(texts))
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_lines_of_more_than_255_documents_can_be_asked_for(spark):
+    line = "a line that very many of these made-up documents share " * 2
+    df = spark.range(300).select(F.col("id").alias("doc_id"), F.lit(line).alias("text"))
+    for least, dropped in ((300, 299), (301, 0)):
+        rows = line_dedup.drop_shared_lines(df, min_documents=least).collect()
+        assert sum(r["n_dropped"] for r in rows) == dropped

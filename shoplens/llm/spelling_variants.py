@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shoplens.catalog import load_table
 from shoplens.llm.tiles import in_tile_pairs
+from shoplens.llm.words import slices
 from shoplens.session import checkpoint_dir
 
 MIN_LENGTH = 5
@@ -50,12 +51,14 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [Counter(run.findall(text)) if text else {} for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found]),
-                "word": [word.lower() if word.isascii() else word.translate(lower) for f in found for word in f],
-                "n": [n for f in found for n in f.values()],
-            })
+            ids, texts = batch["doc_id"].to_numpy(), batch["text"].to_list()
+            for begin, end in slices(texts):
+                found = [Counter(run.findall(text)) if text else {} for text in texts[begin:end]]
+                yield pd.DataFrame({
+                    "doc_id": np.repeat(ids[begin:end], [len(f) for f in found]),
+                    "word": [word.lower() if word.isascii() else word.translate(lower) for f in found for word in f],
+                    "n": [n for f in found for n in f.values()],
+                })
 
     return documents.select("doc_id", "text").mapInPandas(count, "doc_id bigint, word string, n bigint")
 

@@ -36,6 +36,7 @@ from shoplens.plans import events as ev
 from shoplens.session import checkpoint_dir, scratch_path
 from shoplens.sources.sql import sql_over_tables
 from shoplens.sources.paths import check_save_targets
+from shoplens.sources.versions import current_version, new_version, publish
 
 # Settings of the click recommender: explicit feedback on click counts.
 RANK = 10
@@ -61,10 +62,21 @@ def click_pairs(events: DataFrame) -> DataFrame:
     )
 
 
-def code_dictionary(values: DataFrame, code_col: str, id_col: str) -> DataFrame:
-    """Every distinct code of ``code_col`` with an int id 0..n-1 in code-point order."""
+def code_dictionary(values: DataFrame, code_col: str, id_col: str, known: DataFrame | None = None) -> DataFrame:
+    """Every distinct code of ``code_col`` with an int id 0..n-1 in code-point order.
+
+    Codes of the ``known`` dictionary keep their ids, whether they occur or not;
+    the others follow them in code-point order.
+    """
     codes = values.select(code_col).where(F.col(code_col).isNotNull()).distinct()
-    ranked = rank_in_order(codes, [F.asc(code_col)], rank_col=id_col, start=0)
+    if known is None:
+        return _numbered(codes, code_col, id_col, 0)
+    known = known.select(code_col, id_col)
+    return known.unionByName(_numbered(codes.join(known, code_col, "left_anti"), code_col, id_col, known.count()))
+
+
+def _numbered(codes: DataFrame, code_col: str, id_col: str, start: int) -> DataFrame:
+    ranked = rank_in_order(codes, [F.asc(code_col)], rank_col=id_col, start=start)
     return ranked.select(code_col, F.col(id_col).cast("int"))
 
 
@@ -75,14 +87,14 @@ class ClickTables:
     ratings: DataFrame  # userId, itemId, rating
 
 
-def click_tables(events: DataFrame, stable: bool = True) -> ClickTables:
+def click_tables(events: DataFrame, stable: bool = True, known: SavedRecommender | None = None) -> ClickTables:
     """Dictionaries and the click-count rating table.
 
     Clicks are counted per ``(userCode, itemCode)`` in one scan of the events;
     that much smaller table is checkpointed and feeds both dictionaries and
     the ratings, so the events are read once. With ``stable`` the rating
     table is checkpointed as well, so the split, the fit and the evaluation
-    reuse one copy.
+    reuse one copy. Users and items of a ``known`` recommender keep their ids.
     """
     counts = (
         click_pairs(events)
@@ -90,8 +102,8 @@ def click_tables(events: DataFrame, stable: bool = True) -> ClickTables:
         .agg(F.count(F.lit(1)).alias("rating"))
         .checkpoint(eager=True)
     )
-    users = code_dictionary(counts, "userCode", "userId")
-    items = code_dictionary(counts, "itemCode", "itemId")
+    users = code_dictionary(counts, "userCode", "userId", known and known.users)
+    items = code_dictionary(counts, "itemCode", "itemId", known and known.items)
     ratings = (
         counts.join(users, "userCode")
         .join(items, "itemCode")
@@ -322,30 +334,23 @@ def decode_recommendations(recs: DataFrame, users: DataFrame, items: DataFrame)
 # ---------------------------------------------------------------------------
 
 
-def _parts(path: str) -> tuple[str, str, str]:
-    root = path.rstrip("/")
-    return f"{root}/model", f"{root}/users", f"{root}/items"
-
-
 def save_recommender(
     model: ALSModel, users: DataFrame, items: DataFrame, path: str, mode: str = "error"
 ) -> bool:
-    """Save model, user and item dictionaries under ``path`` with one save mode.
+    """Save model, user and item dictionaries together as the current version under ``path``.
 
-    The mode is checked against all three parts before anything is written, so
-    a refused save leaves no new model beside old dictionaries. Returns False
-    when ``mode='ignore'`` skipped the save.
+    Readers see all three parts of one save or of the one before, never a mix, also
+    while a save runs or after it broke off. ``mode='overwrite'`` adds a version and
+    leaves the old ones in place. Returns False when ``mode='ignore'`` skipped the save.
     """
     spark = users.sparkSession
-    model_path, users_path, items_path = _parts(path)
-    if not check_save_targets(spark, [model_path, users_path, items_path], mode):
+    if not check_save_targets(spark, [path], mode):
         return False
-    writer = model.write()
-    if mode == "overwrite":
-        writer = writer.overwrite()
-    writer.save(model_path)
-    users.write.mode(mode).parquet(users_path)
-    items.write.mode(mode).parquet(items_path)
+    version = new_version(spark, path)
+    model.save(f"{version}/model")
+    users.write.parquet(f"{version}/users")
+    items.write.parquet(f"{version}/items")
+    publish(spark, version)
     return True
 
 
@@ -357,10 +362,12 @@ class SavedRecommender:
 
 
 def load_recommender(spark: SparkSession, path: str) -> SavedRecommender:
-    """Load a model and its two dictionaries saved by ``save_recommender``."""
-    model_path, users_path, items_path = _parts(path)
+    """Load the latest complete model and its two dictionaries saved by ``save_recommender``."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no saved recommender in {path}")
     return SavedRecommender(
-        ALSModel.load(model_path), spark.read.parquet(users_path), spark.read.parquet(items_path)
+        ALSModel.load(f"{version}/model"), spark.read.parquet(f"{version}/users"), spark.read.parquet(f"{version}/items")
     )
 
 
@@ -407,6 +414,21 @@ def click_training_job(
     return summary, trained
 
 
+def retrain_recommender(events: DataFrame, path: str) -> ClickTables:
+    """Fit the recommender saved under ``path`` anew on ``events`` and save it as the next version.
+
+    Users and items that the saved dictionaries hold keep their ids, so lists and
+    factors stored elsewhere stay valid; new ones get the ids that follow. The
+    first run starts the dictionaries.
+    """
+    spark = events.sparkSession
+    known = load_recommender(spark, path) if current_version(spark, path) else None
+    tables = click_tables(events, known=known)
+    training, _ = split_ratings(tables.ratings)
+    save_recommender(fit_als(training), tables.users, tables.items, path, mode="overwrite")
+    return tables
+
+
 @dataclass
 class BatchRecommendations:
     items_for_users: DataFrame  # userId, userCode, recommendations

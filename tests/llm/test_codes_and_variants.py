@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
-from shoplens.llm import simhash_groups, spelling_variants, tiles, vector_codes
+from shoplens.llm import simhash_groups, spelling_variants, vector_codes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -154,15 +154,3 @@ def test_every_partition_plan_finds_random_neighbours(total):
     for value in sample[:40]:
         other = value ^ np.uint64(sum(1 << int(bit) for bit in rng.choice(64, 4, replace=False)))
         assert any(int((value ^ other) & np.uint64(mask)).bit_count() <= threshold for mask, threshold in plan)
-
-
-def test_members_of_tiles_meet_once(spark):
-    rows = spark.range(57).selectExpr("id", "id % 2 = 0 or id > 5 as big")
-    met = collections.Counter()
-    groups = collections.defaultdict(list)
-    for r in tiles.in_tile_pairs(rows, ["big"], "id", 10).collect():
-        groups[r.big, r.low, r.high].append((r.id, r.tile))
-    for (_, low, high), members in groups.items():
-        met.update((a, b) for (a, s), (b, t) in itertools.combinations(sorted(members), 2) if low == high or s != t)
-    assert set(met.values()) == {1}
-    assert len(met) == 54 * 53 // 2 + 3

@@ -484,7 +484,7 @@ def item_code_index(spark: SparkSession, data_dir: str) -> DataFrame:
 FAVORITE_ITEM_QUESTION = """
 WITH counted AS (
   SELECT u.userId, u.userCode, i.itemId, i.itemCode, count(*) AS clicks
-  FROM {logs} l JOIN {users} u ON l.userCode = u.userCode JOIN {items} i ON l.itemCode = i.itemCode
+  FROM logs l JOIN users u ON l.userCode = u.userCode JOIN items i ON l.itemCode = i.itemCode
   GROUP BY u.userId, u.userCode, i.itemId, i.itemCode
 )
 SELECT userId, userCode, best.itemId, best.itemCode, best.clicks
@@ -494,8 +494,8 @@ FROM (SELECT userId, userCode, max_by(struct(itemId, itemCode, clicks), struct(c
 
 
 def ask_clicks(events: DataFrame, question: str) -> DataFrame:
-    """Answer SQL text over the tables ``{logs}``, ``{users}`` and ``{items}`` made from click events."""
-    logs = ev.extract_clicks(events).where("userCode is not null and itemCode is not null")
+    """Answer SQL text over the tables ``logs`` (userCode, itemCode, time), ``users`` and ``items`` made from click events."""
+    logs = ev.extract_clicks(events).where("userCode is not null and itemCode is not null").drop("_id")
     users = code_dictionary(logs, "userCode", "userId")
     items = code_dictionary(logs, "itemCode", "itemId")
     return sql_over_tables(events.sparkSession, question, logs=logs, users=users, items=items)

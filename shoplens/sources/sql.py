@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_over_tables(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Run ``query`` with ``{name}`` placeholders bound to the given DataFrames.
+    """Run any SQL text in which the given DataFrames are tables with their plain names.
 
-    The names live only in this query: nothing is registered in the session
-    catalog, so two jobs cannot collide on a view name.
+    The names are views only while the text is analysed. A name that the session
+    already uses for a temporary view is an error.
     """
-    return spark.sql(query, **tables)
+    created = []
+    try:
+        for name, table in tables.items():
+            table.createTempView(name)
+            created.append(name)
+        return spark.sql(query)
+    finally:
+        for name in created:
+            spark.catalog.dropTempView(name)
 
 
 def register_views(**tables: DataFrame) -> None:

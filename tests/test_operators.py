@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shoplens.functions.json import is_json_container, is_json_object
@@ -100,8 +101,12 @@ def test_sql_over_tables_binds_names(spark):
 
     a = spark.createDataFrame([(1, "x"), (2, "y")], "id int, v string")
     b = spark.createDataFrame([(2, 5)], "id int, n int")
-    rows = sql_over_tables(spark, "SELECT a.v, b.n FROM {a} a JOIN {b} b USING (id)", a=a, b=b)
+    rows = sql_over_tables(spark, "SELECT v, n FROM a JOIN b USING (id) WHERE v RLIKE '^[a-z]{1}$'", a=a, b=b)
     assert [tuple(r) for r in rows.collect()] == [("y", 5)]
+    assert not spark.catalog.tableExists("a")
+    with pytest.raises(AnalysisException):
+        sql_over_tables(spark, "SELECT missing FROM a", a=a)
+    assert not spark.catalog.tableExists("a")
     register_views(shoplens_test_view=a)
     with pytest.raises(Exception):
         register_views(shoplens_test_view=b)

@@ -130,11 +130,15 @@ def _known_words(keys: np.ndarray, answers: pd.DataFrame, shards: int) -> tuple[
 
 
 def _pairs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(places of all words but the start keys, hash of each with the key before it)."""
+    """(places of all words but the start keys, 48-bit hash of each with the key before it).
+
+    The low bits are zero, so packed keys are shorter. Among a billion distinct pairs,
+    about one in 280,000 shares its hash with another and adds its counts to it.
+    """
     first = np.zeros(len(keys), dtype=bool)
     first[(np.cumsum(counts) - counts)[counts > 0]] = True
     at = np.flatnonzero(~first)
-    return at, mix(mix(keys[at - 1]) * _MULTIPLIER + keys[at])
+    return at, mix(mix(keys[at - 1]) * _MULTIPLIER + keys[at]) >> np.uint64(16) << np.uint64(16)
 
 
 def _place(key: Column, chunks: int) -> Column:

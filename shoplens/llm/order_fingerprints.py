@@ -1,19 +1,20 @@
 """Text fingerprints that follow edit distance: Order MinHash in column functions.
 
-A text's k-mers are its pairs of neighbouring words. They are dealt into
+A text's k-mers are its pairs of neighbouring words, or of neighbouring characters
+if its words are longer than ``LONG_WORD`` characters on average, as in languages
+written without spaces. They are dealt into
 ``BINS`` bins by hash; each bin keeps its two smallest k-mers, where equal k-mers
 count as separate occurrences in the order of the text, and hashes the two in
 text order. Inserting, removing or moving words changes only the bins whose
 smallest k-mers are touched, so the share of equal bins follows the edit
 distance and, unlike a set comparison, notices reordering.
 
-Everything runs as built-in column functions. Neighbouring documents are found
-by a distributed ranking of the ids, never by a window over the whole table.
+Everything runs as built-in column functions.
 
 Defined results for odd input: a null text counts as empty, and two empty texts
-are alike (1.0); rows with a null doc_id are left out; rows that repeat a doc_id
-are all fingerprinted, and as a neighbour the smallest text beginning of that id
-is used; a single document follows itself; an empty table gives an empty result.
+are alike (1.0); equal texts have equal fingerprints; texts may have 16,777,216
+words (or characters, where these are counted) at most, beyond which fingerprints
+no longer follow edits.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.catalog import load_table
-from shoplens.operators.ranking import rank_in_order
 
 BIN_BITS = 6
 BINS = 1 << BIN_BITS
+#: Average characters a word beyond which characters are compared instead.
+LONG_WORD = 25
 _POSITION_BITS = 24
 
 
@@ -37,7 +39,8 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     steps_back = f"array({', '.join(str(1 << b) for b in reversed(range(_POSITION_BITS)))})"
     same = f"coalesce(get(_sorted, k - ({{}})) & {hash_only} = x & {hash_only}, false)"
     steps = [
-        {"_words": f"split(coalesce(`{text}`, ''), ' ')"},
+        {"_words": f"split(coalesce(`{text}`, ''), '[\\\\t-\\\\r ]+')"},
+        {"_words": f"if(length(`{text}`) > {LONG_WORD} * size(_words), split(`{text}`, ''), _words)"},
         # Hash and position as one positive number: sorting puts equal k-mers side by side in text order.
         {
             "_sorted": "sort_array(transform(_words, (w, i) -> "
@@ -67,61 +70,16 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     ]
     columns = [F.col(f"`{c}`") for c in df.columns]
     for step in steps:
-        df = df.select("*", *[F.expr(sql).alias(name) for name, sql in step.items()])
+        df = df.withColumns({name: F.expr(sql) for name, sql in step.items()})
     return df.select(*columns, out)
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal signatures of two fingerprints, 0 to 1."""
-    return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
-
-
-def next_documents(fingerprints: DataFrame) -> DataFrame:
-    """For every doc_id the next smaller one (the smallest is followed by the largest) with its fingerprint."""
-    per_id = fingerprints.groupBy("doc_id").agg(F.max("n_chars").alias("n_chars"), F.min("signatures").alias("signatures"))
-    ranked = rank_in_order(per_id, [F.col("doc_id").desc()], start=0)
-    following = ranked.select(
-        F.col("rank").alias("_next"), F.col("doc_id").alias("next_id"), F.col("signatures").alias("next_signatures")
-    )
-    last = ranked.count() - 1
-    step = F.when(F.col("rank") == last, F.lit(0)).otherwise(F.col("rank") + 1)
-    return ranked.withColumn("_next", step).join(following, "_next").select("doc_id", "n_chars", "next_id", "next_signatures")
-
-
-def compare_with_edits(documents: DataFrame) -> DataFrame:
-    """Fingerprint each text and its edited text, and say how alike the fingerprints are.
-
-    The edited text has its last third replaced by the beginning of the next
-    document; ``near_next`` compares with that whole document instead.
-    """
-    texts = documents.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = with_fingerprint(texts.withColumn("n_chars", F.length("text").cast("long")), "text", "signatures")
-    neighbours = next_documents(own.select("doc_id", "n_chars", "signatures"))
-    beginnings = (
-        texts.withColumnRenamed("doc_id", "next_id")
-        .join(neighbours, "next_id")
-        .select("doc_id", "next_signatures", F.expr("substring(text, 1, cast(n_chars div 3 as int))").alias("beginning"))
-        .groupBy("doc_id")
-        .agg(F.min("beginning").alias("beginning"), F.min("next_signatures").alias("next_signatures"))
-    )
-    edited = (
-        texts.join(beginnings, "doc_id")
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .withColumn("_cut", F.expr("cast(n_chars div 3 as int)"))
-        .withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars as int) - _cut), substring(beginning, 1, _cut))"))
-    )
-    both = with_fingerprint(with_fingerprint(edited, "text", "signatures"), "edited", "edited_signatures")
-    return both.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.array_join("signatures", "").alias("fingerprint"),
-        F.array_join("edited_signatures", "").alias("edited_fingerprint"),
-        likeness("signatures", "edited_signatures").alias("near_edited"),
-        likeness("signatures", "next_signatures").alias("near_next"),
-    )
+    # Two bins may share a signature, so repeats are left out on both sides.
+    return 2 * F.size(F.array_intersect(a, b)) / (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b)))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of the documents table, each compared with an edited and a neighbouring text."""
-    return compare_with_edits(load_table(spark, data_dir, "documents"))
+    """``doc_id, signatures`` of the documents table."""
+    return with_fingerprint(load_table(spark, data_dir, "documents").select("doc_id", "text"), "text", "signatures").drop("text")

@@ -110,8 +110,7 @@ def test_held_out_quality_on_the_tables(spark, data_root):
 
 
 def test_fingerprints_follow_edits(spark, odd_documents):
-    rows = order_fingerprints.compare_with_edits(odd_documents).collect()
-    assert len(rows) == len(ODD_TEXTS) + 1
+    assert order_fingerprints.with_fingerprint(odd_documents, "text", "f").count() == odd_documents.count()
     base = " ".join(f"w{i * 7 % 501}" for i in range(400)).split()
     # The same words, lightly edited, half replaced, and in another order.
     texts = [base, [*base[:200], "new", *base[200:]], [*base[:200], *(f"v{i}" for i in range(200))], sorted(base), base]
@@ -131,8 +130,17 @@ def test_fingerprints_tell_how_often_a_passage_repeats(spark):
     assert near[2] == 1 and near[3] > near[100] and near[100] < 0.2
 
 
+def test_fingerprints_of_texts_without_spaces(spark):
+    words = [f"w{i * 7 % 501}" for i in range(300)]
+    signs = [chr(0x4E00 + i * 37 % 2000) for i in range(300)]
+    texts = ["\n".join(words), "\n".join([*words[:150], *words[180:]]), "".join(signs), "".join([*signs[:150], *signs[180:]])]
+    df = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "k int, text string")
+    pairs = order_fingerprints.with_fingerprint(df, "text", "f").groupBy("k").agg(F.min("f").alias("a"), F.max("f").alias("b"))
+    assert all(0.6 < r[0] < 1 for r in pairs.select(order_fingerprints.likeness("a", "b")).collect())
+
+
 def test_fingerprints_run_without_python(odd_documents):
-    plan = order_fingerprints.compare_with_edits(odd_documents)._jdf.queryExecution().toString()
+    plan = order_fingerprints.with_fingerprint(odd_documents, "text", "f")._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan
 
 
@@ -315,7 +323,7 @@ def test_empty_tables(spark, odd_documents):
     empty = odd_documents.limit(0)
     folder = os.environ["TOKENIZER_DIR"]
     assert quality_rules.apply_quality_rules(empty).count() == 0
-    assert order_fingerprints.compare_with_edits(empty).count() == 0
+    assert order_fingerprints.with_fingerprint(empty, "text", "f").count() == 0
     assert packing.pack_documents(empty, folder).count() == 0
     assert subwords.encode_documents(empty, os.path.join(folder, "piece_bpe_32k.model")).count() == 0
     assert quality_classifier.score_quality(empty, quality_classifier.fit_trees(np.zeros((0, 3)), np.zeros(0))).count() == 0

@@ -13,6 +13,7 @@ one slot per distinct value (see ``shoplens.operators.vectors``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,11 +75,11 @@ def _columns_renamed(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{n}`").alias(column_name(n)) for n, _ in FIELDS])
 
 
-def parse_census_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """The 15 typed fields of every non-empty line, parsed as the CSV reader does."""
+def parse_census_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """The 15 typed fields of every non-empty line, parsed as the CSV reader does, after the ``keep`` columns."""
     non_empty = lines.where(F.trim(F.col(line_col)) != F.lit(""))
-    parsed = non_empty.select(F.from_csv(F.col(line_col), FILE_SCHEMA, CSV_OPTIONS).alias("r"))
-    return _columns_renamed(parsed.select("r.*"))
+    parsed = non_empty.select(*keep, F.from_csv(F.col(line_col), FILE_SCHEMA, CSV_OPTIONS).alias("r"))
+    return parsed.select(*keep, *[F.col(f"r.`{n}`").alias(column_name(n)) for n, _ in FIELDS])
 
 
 def read_census_file(spark: SparkSession, path: str) -> DataFrame:
@@ -107,10 +108,10 @@ def vocabulary(clean: DataFrame) -> DataFrame:
     return category_vocabulary(clean, _CAT, len(NUMERIC), CATEGORICAL)
 
 
-def feature_vectors(clean: DataFrame, vocab: DataFrame, hot: str = "one") -> DataFrame:
-    """``label, features`` for every cleaned row."""
+def feature_vectors(clean: DataFrame, vocab: DataFrame, hot: str = "one", keep: Sequence[str] = ()) -> DataFrame:
+    """``label, features`` for every cleaned row, after the ``keep`` columns."""
     labelled = clean.withColumn("label", F.col("indexed_label").cast("double"))
-    return encode_features(labelled, _NUM, _CAT, vocab, CATEGORICAL, "label", hot)
+    return encode_features(labelled, _NUM, _CAT, vocab, CATEGORICAL, "label", hot, keep)
 
 
 @dataclass
@@ -145,14 +146,15 @@ def prepare_features_job(census: DataFrame, out_path: str, vocab_path: str, mode
 # ---------------------------------------------------------------------------
 
 
-def _lines(spark: SparkSession, data_dir: str, file: str = "data") -> DataFrame:
+def file_lines(spark: SparkSession, data_dir: str, file: str = "data") -> DataFrame:
+    """``line`` of the training file (``data``) or the ``test`` file."""
     lines = load_table(spark, data_dir, CENSUS_TABLE)
     return lines.where(F.col("file") == F.lit(file)).select("line")
 
 
 def census_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of every non-empty line of the training file."""
-    return parse_census_lines(_lines(spark, data_dir))
+    return parse_census_lines(file_lines(spark, data_dir))
 
 
 def census_clean_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +185,7 @@ def census_feature_vectors_position(spark: SparkSession, data_dir: str) -> DataF
 def census_test_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the test file with the vocabulary learned from the training file."""
     vocab = vocabulary(census_clean_labeled(spark, data_dir))
-    test = clean_labeled(parse_census_lines(_lines(spark, data_dir, "test")))
+    test = clean_labeled(parse_census_lines(file_lines(spark, data_dir, "test")))
     return feature_vectors(test, vocab)
 
 

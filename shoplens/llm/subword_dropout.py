@@ -6,10 +6,11 @@ merge falls below the dropout rate. So every occurrence of a word is segmented o
 its own, a text gets another segmentation for every seed, always the same one for
 one seed, and always one that decodes to the text.
 
-Words repeat, so their segmentations without dropout are remembered with the merges
-that lead there. An occurrence that skips none of these merges has that segmentation;
-all others are merged anew, many together, each by its own agenda, as columns of one
-matrix.
+Words repeat, so segmentations are remembered by the word and the merges skipped so
+far, with the merges that lead there. An occurrence starts without skipped merges and
+draws for each merge on the way; the first one that it skips leads to the next
+remembered segmentation, until it skips none. Only segmentations not met before are
+merged, many together, each by its own agenda, as columns of one matrix.
 
 Defined results for odd input: a null or empty text has no ids and decodes to an
 empty text; characters outside the vocabulary become bytes; repeated rows get
@@ -38,6 +39,8 @@ from shoplens.llm.words import mix, slices
 DROPOUT = 0.1
 #: Words remembered in each of two generations.
 _CACHED_WORDS = 100_000
+#: Segmentations with skipped merges remembered in each of two generations.
+_CACHED_VARIANTS = 300_000
 #: Parts of at most this many characters are merged together, about so many at a time.
 _MATRIX_CHARS = 64
 _MATRIX_WORDS = 8192
@@ -72,9 +75,10 @@ class SubwordModel:
                 self._ids[piece] = i
                 self._scores[piece] = -model.get_score(i)
                 self._decoded.append(piece.replace(_SPACE, " ").encode())
-        # The ids of each known part without dropout and the merges that lead there: those in use and an older generation.
-        self._known: dict[str, tuple[bytes, bytes]] = {}
-        self._older: dict[str, tuple[bytes, bytes]] = {}
+        # The ids of each known part and the merges that lead there: those in use and an older generation.
+        self._plain: list[dict[str, tuple[bytes, bytes]]] = [{}, {}]
+        # The same by (part, skipped merges...).
+        self._variants: list[dict[tuple, tuple[bytes, bytes]]] = [{}, {}]
         # The first piece of each character; -1 where it takes several bytes or marks the end of a word.
         self._letters = np.full(0x110000, -1, dtype=np.int32)
         self._letters[1:128] = self._bytes[1:128]
@@ -105,10 +109,13 @@ class SubwordModel:
         drawn = (keys ^ merges.astype(np.uint64) * np.uint64(0x9E3779B1)) * np.uint64(0x85EBCA6B)
         return (drawn >> np.uint64(8) & np.uint64(0xFFFFFFFF)) < np.uint64(self._limit)
 
-    def segment(self, word: str, key: int | None = None, done: list[int] | None = None) -> list[str]:
+    def segment(
+        self, word: str, key: int | None = None, done: list[int] | None = None, skips: Sequence[int] = ()
+    ) -> list[str]:
         """Pieces of one part of a text; parts are merged in the order of the model's scores.
 
-        Without a ``key`` no merge is skipped. The merges are added to ``done``.
+        Merges are skipped by the ``key`` of an occurrence, or if they are among ``skips``.
+        The others are added to ``done``.
         """
         pieces = list(word)
         if _SPACE in pieces:
@@ -133,6 +140,8 @@ class SubwordModel:
                 continue
             if limit and (key ^ (left << 8 | len(merged)) * 0x9E3779B1) * 0x85EBCA6B >> 8 & 0xFFFFFFFF < limit:
                 continue
+            if skips and left << 8 | len(merged) in skips:
+                continue
             if done is not None:
                 done.append(left << 8 | len(merged))
             pieces[left], pieces[right] = merged, ""
@@ -151,10 +160,10 @@ class SubwordModel:
                     push(agenda, (score, left, both))
         return [p for p in pieces if p]
 
-    def _encode_part(self, word: str, key: int | None = None) -> tuple[bytes, bytes]:
+    def _encode_part(self, word: str, key: int | None = None, skips: Sequence[int] = ()) -> tuple[bytes, bytes]:
         """(ids, merges that lead to them) of one part."""
         done: list[int] = []
-        pieces = self.segment(word, key, done)
+        pieces = self.segment(word, key, done, skips)
         ids = list(map(self._ids.get, pieces))
         if None in ids:
             ids = []
@@ -164,18 +173,23 @@ class SubwordModel:
                 ids.extend([known] if known is not None else [self._bytes[b] for b in spelled])
         return struct.pack(f"<{len(ids)}i", *ids), struct.pack(f"<{len(done)}q", *done)
 
-    def _waiting(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, keys: np.ndarray | None) -> tuple:
+    def _waiting(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, skips: np.ndarray) -> tuple:
         """(place in the agenda, merged piece) of neighbouring pieces, the left one starting ``at``."""
         pairs = left << 32 | right
         found = np.searchsorted(self._pairs, pairs)
         merged = self._merged[found]
         waits = self._pairs[found] == pairs
-        if keys is not None:
-            waits &= ~self._skipped(keys, at << 8 | self._chars[merged])
+        if len(skips):
+            merge = at << 8 | self._chars[merged]
+            for skipped in skips:
+                waits &= merge != skipped
         return np.where(waits, self._rank[merged] << 8 | at, _NONE), merged
 
-    def _encode_together(self, words: list[str], keys: np.ndarray | None = None) -> list[tuple[bytes, bytes]]:
+    def _encode_together(self, words: list[str], skips: list[tuple[int, ...]]) -> list[tuple[bytes, bytes]]:
         """``_encode_part`` of many short words: row by row their letters, column by column their agendas."""
+        left_out = np.full((max(map(len, skips)), len(words)), -1, dtype=np.int64)
+        for i, own in enumerate(skips):
+            left_out[: len(own), i] = own
         width = max(map(len, words))
         letters = "".join([word.ljust(width, "\0") for word in words]).encode("utf-32-le", "surrogatepass")
         # The last row stands for the ends of the word, which merge with nothing.
@@ -185,7 +199,7 @@ class SubwordModel:
         rows = np.arange(width + 1)[:, None]
         after = np.repeat(np.minimum(rows + 1, width), len(words), axis=1)
         before = np.repeat(np.where(rows > 0, rows - 1, width), len(words), axis=1)
-        agenda, merges = self._waiting(pieces, np.roll(pieces, -1, axis=0), rows, keys)
+        agenda, merges = self._waiting(pieces, np.roll(pieces, -1, axis=0), rows, left_out)
         done_by, done = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         while True:
             first = agenda.min(axis=0)
@@ -200,9 +214,9 @@ class SubwordModel:
             after[left, word] = follower = after[right, word]
             before[follower, word] = left
             leader = before[left, word]
-            key = None if keys is None else keys[word]
-            agenda[left, word], merges[left, word] = self._waiting(merged, pieces[follower, word], left, key)
-            agenda[leader, word], merges[leader, word] = self._waiting(pieces[leader, word], merged, leader, key)
+            out = left_out[:, word]
+            agenda[left, word], merges[left, word] = self._waiting(merged, pieces[follower, word], left, out)
+            agenda[leader, word], merges[leader, word] = self._waiting(pieces[leader, word], merged, leader, out)
         kept = pieces.T >= 0
         ends = (4 * np.cumsum(np.count_nonzero(kept, axis=1))).tolist()
         ids = pieces.T[kept].astype("<i4").tobytes()
@@ -211,34 +225,48 @@ class SubwordModel:
         stops = (8 * np.cumsum(np.bincount(by, minlength=len(words)))).tolist()
         encoded = [(ids[a:b], path[c:d]) for a, b, c, d in zip([0, *ends], ends, [0, *stops], stops)]
         for i in odd.tolist():
-            encoded[i] = self._encode_part(words[i], None if keys is None else int(keys[i]))
+            encoded[i] = self._encode_part(words[i], skips=skips[i])
         return encoded
 
-    def _encode_parts(self, words: list[str], keys: np.ndarray | None = None) -> Iterator[tuple[bytes, bytes]]:
+    def _encode_parts(self, words: list[str], skips: list[tuple[int, ...]]) -> Iterator[tuple[bytes, bytes]]:
         """``_encode_part`` of many parts, which are ordered by length."""
         short = bisect.bisect(words, _MATRIX_CHARS, key=len)
         for i in range(0, short, _MATRIX_WORDS):
             own = slice(i, min(i + _MATRIX_WORDS, short))
-            yield from self._encode_together(words[own], None if keys is None else keys[own])
+            yield from self._encode_together(words[own], skips[own])
         for i in range(short, len(words)):
-            yield self._encode_part(words[i], None if keys is None else int(keys[i]))
+            yield self._encode_part(words[i], skips=skips[i])
 
-    def _learn(self, parts: set[str]) -> dict[str, tuple[bytes, bytes]]:
-        """The known parts, with ``parts`` among them.
+    def _learn(self, plain: bool, parts: set) -> dict:
+        """The known segmentations, with ``parts`` among them: words, or tuples of a word and its skipped merges.
 
         A full dictionary becomes the older generation; what is used again moves back,
         so frequent parts stay known in bounded memory.
         """
-        if len(self._known) >= _CACHED_WORDS:
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
+        cache, limit = (self._plain, _CACHED_WORDS) if plain else (self._variants, _CACHED_VARIANTS)
+        if len(cache[0]) >= limit:
+            cache[:] = [{}, cache[0]]
+        known, older = cache
         missing = parts - known.keys()
         again = missing & older.keys()
         known.update(zip(again, map(older.__getitem__, again)))
-        new = sorted(missing - again, key=len)
-        known.update(zip(new, self._encode_parts(new)))
+        if plain:
+            words = new = sorted(missing - again, key=len)
+            skips: list[tuple[int, ...]] = [()] * len(new)
+        else:
+            new = sorted(missing - again, key=lambda part: len(part[0]))
+            words, skips = [part[0] for part in new], [part[1:] for part in new]
+        known.update(zip(new, self._encode_parts(words, skips)))
         return known
 
+    def _first_skipped(self, keys: np.ndarray, found: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, list[int]]:
+        """(places of the occurrences that skip a merge on their way, the first merge that each skips)."""
+        merges = np.frombuffer(b"".join([path for _, path in found]), dtype="<i8")
+        of = np.repeat(np.arange(len(found)), [len(path) // 8 for _, path in found])
+        skipped = self._skipped(keys[of], merges)
+        changed, first = np.unique(of[skipped], return_index=True)
+        return changed, merges[skipped][first].tolist()
+
     def encode_all(self, texts: Sequence[str], documents: Sequence[int] | None = None) -> list[np.ndarray]:
         """Ids of whole texts, each read as if one space stood before it; ``documents`` are their ids (or all 0)."""
         documents = np.zeros(len(texts), dtype=np.int64) if documents is None else np.asarray(documents)
@@ -251,7 +279,7 @@ class SubwordModel:
                 else [" " + word for word in text.split(" ")]
                 for text in texts[begin:end]
             ]
-            known = self._learn(set().union(*parts))
+            known = self._learn(True, set().union(*parts))
             words = list(chain.from_iterable(parts))
             found = list(map(known.__getitem__, words))
             ids = [own for own, _ in found]
@@ -260,13 +288,16 @@ class SubwordModel:
             if self._limit:
                 places = np.arange(len(words)) - np.repeat(ends - counts, counts)
                 keys = self._keys(np.repeat(documents[begin:end], counts), places)
-                merges = np.frombuffer(b"".join([path for _, path in found]), dtype="<i8")
-                of_word = np.repeat(np.arange(len(words)), [len(path) // 8 for _, path in found])
-                changed = np.unique(of_word[self._skipped(keys[of_word], merges)]).tolist()
-                changed.sort(key=lambda i: len(words[i]))
-                again = self._encode_parts([words[i] for i in changed], keys[changed])
-                for i, (own, _) in zip(changed, again, strict=True):
-                    ids[i] = own
+                changed, skips = self._first_skipped(keys, found)
+                variants = [(words[i], skip) for i, skip in zip(changed.tolist(), skips, strict=True)]
+                while variants:
+                    known = self._learn(False, set(variants))
+                    found = list(map(known.__getitem__, variants))
+                    for i, (own, _) in zip(changed.tolist(), found, strict=True):
+                        ids[i] = own
+                    more, skips = self._first_skipped(keys[changed], found)
+                    variants = [(*variants[i], skip) for i, skip in zip(more.tolist(), skips, strict=True)]
+                    changed = changed[more]
             stops = ends.tolist()
             encoded += [np.frombuffer(b"".join(ids[a:b]), dtype="<i4") for a, b in zip([0, *stops], stops)]
         return encoded

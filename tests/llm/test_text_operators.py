@@ -189,15 +189,18 @@ def test_words_merged_together_equal_words_merged_alone():
     random = np.random.default_rng(5)
     # Invented words of letters, bytes outside the vocabulary and marks that look like spaces.
     words = [" " + "".join(random.choice(list("aeinrstlou\n\0é日▁"), size)) for size in range(1, 60)] + ["   ", "  two"]
-    for keys in (None, random.integers(0, 2**32, len(words)).astype(np.uint64), np.arange(len(words), dtype=np.uint64)):
-        alone = [model._encode_part(word, None if keys is None else int(keys[i])) for i, word in enumerate(words)]
-        assert model._encode_together(words, keys) == alone
+    skips = [()] * len(words)
+    for _ in range(4):
+        alone = [model._encode_part(word, skips=own) for word, own in zip(words, skips, strict=True)]
+        assert model._encode_together(words, skips) == alone
+        paths = [np.frombuffer(path, "<i8").tolist() for _, path in alone]
+        skips = [(*own, int(random.choice(path))) if path else own for own, path in zip(skips, paths, strict=True)]
 
 
 def test_every_occurrence_of_a_word_skips_its_own_merges():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = subwords.SubwordModel(path, dropout=0.1)
-    texts = ["segmentation " * 500 + "of", "segmentation " * 500 + "of"]
+    texts = ["segmentation " * 500 + "internationalizations", "segmentation " * 500 + "of"]
     one, two = model.encode_all(texts, [1, 2])
     assert one.tolist() != two.tolist() and model.encode(texts[0], 1).tolist() == one.tolist()
     keys = model._keys(np.repeat([1, 2], 501), np.tile(np.arange(501), 2))

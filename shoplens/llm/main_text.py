@@ -1,15 +1,20 @@
 """Main text of web pages: content blocks separated from boilerplate by a minimum cut.
 
 A page is read as a sequence of text blocks with the elements around them. A
-small linear classifier scores each block (positive: content). The scores become
-capacities to the two terminals of a graph, neighbouring blocks and blocks of
-one parent element are joined by smoothness edges that weaken with their
+small linear classifier scores each block (positive: content) by its length, its
+sentences, its tag, the share of links and what the elements around it say. The
+scores become capacities to the two terminals of a graph, neighbouring blocks and
+blocks of one parent element are joined by smoothness edges that weaken with their
 distance in the element tree, and the maximum flow gives the labelling with the
-least total cost. Pages are independent, so the work is one pass without shuffle.
+least total cost. Where a page names its article, the names settle most blocks;
+where it does not, the cut keeps headings and short lines among paragraphs and
+drops lone sentences among links. Pages are independent, so the work is one pass
+without shuffle.
 
 Defined results for odd input: null or empty html and pages without content give
 an empty text; unclosed elements, comments and quotes end with the page; repeated
-rows are extracted one by one; an empty table gives an empty result.
+rows are extracted one by one; an empty table gives an empty result. The result
+column replaces a column of the same name.
 """
 
 from __future__ import annotations
@@ -26,15 +31,18 @@ from pyspark.sql import functions as F
 
 from shoplens.catalog import load_table
 
+_SKIPPED = "script|style|noscript|template|svg|iframe|object|textarea|select|title"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<(?:{_SKIPPED})(?:\s+[^\s=>\"'/]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'))?)*\s*/>"
+    rf"|<({_SKIPPED})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|</?[a-z!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_CUE_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?(?:false|until))|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=>\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f][\"'\u2019\u201d\u00bb)]*(?:\s|\Z)")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements that start a new block of text.
@@ -48,6 +56,8 @@ _LINK_TAGS = frozenset(("a", "button", "label", "option"))
 #: Elements, and words in class, id or role, that mark everything inside as content or boilerplate.
 CONTENT_TAGS = frozenset(("article", "main"))
 BOILERPLATE_TAGS = frozenset(("head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "search"))
+#: A form around one of these is the wrapper of a whole page, as some server frameworks write it.
+PAGE_PARTS = frozenset(("main", "article", "nav", "h1"))
 CONTENT_WORDS = frozenset("article main content post entry story".split())
 BOILERPLATE_WORDS = frozenset(
     "nav navigation navbar menu header footer sidebar aside ad ads advert adverts advertisement advertising sponsor "
@@ -60,17 +70,36 @@ ANCESTOR_SCORE = 6.0
 LINK_SCORE = -4.0
 LENGTH_SCORE = 1.5
 SHORT_SCORE = -0.5
+SENTENCE_SCORE = 0.5
+TAG_SCORES = {"p": 0.25, "blockquote": 0.25, "pre": 0.25, "li": -0.25, "td": -0.25, "th": -0.25}
 SMOOTHNESS = 1.0
 
 
 @dataclass
 class Block:
-    """One run of text: its words, the share inside links, and the ids of the elements around it."""
+    """One run of text: its words, the share inside links, its tag, and the ids of the elements around it."""
 
     text: str
     linked: float
     path: tuple[int, ...]
-    cue: int
+    tag: str
+    cue: int = 0
+
+
+def _read_attributes(attributes: str) -> tuple[bool, set[str]]:
+    """Whether an element is hidden, and the words of its class, id and role."""
+    hidden, words = False, set()
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name in ("class", "id", "role"):
+            words.update(word.lower() for word in _WORDS.findall(value))
+        elif name == "hidden":
+            hidden |= value.lower() not in ("false", "until-found")
+        elif name == "aria-hidden":
+            hidden |= value.strip().lower() == "true"
+        elif name == "style":
+            hidden |= bool(_INVISIBLE.search(value))
+    return hidden, words
 
 
 def _cue(tag: str, attributes: str, outer: int) -> int:
@@ -79,11 +108,11 @@ def _cue(tag: str, attributes: str, outer: int) -> int:
     Names of wrappers often tell only what the page has besides its text, so an
     article or main element inside is content again; nothing overrules -2.
     """
-    if outer == -2 or tag in BOILERPLATE_TAGS or (attributes and _HIDDEN.search(attributes)):
+    hidden, words = _read_attributes(attributes) if attributes else (False, set())
+    if outer == -2 or tag in BOILERPLATE_TAGS or hidden:
         return -2
     if tag == "main":
         return 1
-    words = {w.lower() for groups in _CUE_ATTRIBUTE.findall(attributes) for w in _WORDS.findall("".join(groups))}
     if words & BOILERPLATE_WORDS and tag not in ("body", "html"):
         return -1
     if tag in CONTENT_TAGS:
@@ -96,16 +125,18 @@ def _cue(tag: str, attributes: str, outer: int) -> int:
 def split_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with references decoded and white space collapsed."""
     blocks: list[Block] = []
-    open_elements: list[tuple[str, int, int]] = []
+    elements: list[tuple[str, str, int]] = []
+    open_elements: list[tuple[str, int]] = []
+    wrappers: set[int] = set()
     parts: list[str] = []
-    links = linked = size = count = end = 0
+    links = linked = size = end = 0
 
     def close_block() -> None:
         nonlocal linked, size
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            cue = open_elements[-1][2] if open_elements else 0
-            blocks.append(Block(text, linked / max(size, 1), tuple(e[1] for e in open_elements), cue))
+            tag = open_elements[-1][0] if open_elements else ""
+            blocks.append(Block(text, linked / max(size, 1), tuple(e[1] for e in open_elements), tag))
         parts.clear()
         linked = size = 0
 
@@ -134,12 +165,18 @@ def split_blocks(page: str) -> list[Block]:
             else:
                 if open_elements and open_elements[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
                     open_elements.pop()
-                count += 1
-                outer = open_elements[-1][2] if open_elements else 0
-                open_elements.append((tag, count, _cue(tag, token[4], outer)))
+                if tag in PAGE_PARTS:
+                    wrappers.update(number for name, number in open_elements if name == "form")
+                elements.append((tag, token[4], open_elements[-1][1] if open_elements else 0))
+                open_elements.append((tag, len(elements)))
     if end < len(page):
         add(page[end:])
     close_block()
+    cues = [0]
+    for number, (tag, attributes, parent) in enumerate(elements, 1):
+        cues.append(_cue("div" if number in wrappers else tag, attributes, cues[parent]))
+    for block in blocks:
+        block.cue = cues[block.path[-1]] if block.path else 0
     return blocks
 
 
@@ -147,7 +184,8 @@ def block_score(block: Block) -> float:
     """Cost of calling the block boilerplate minus the cost of calling it content."""
     words = block.text.count(" ") + 1
     length = LENGTH_SCORE * min(words / 20, 2) if words > 5 else SHORT_SCORE
-    return ANCESTOR_SCORE * max(block.cue, -1) + LINK_SCORE * block.linked * (block.cue <= 0) + length
+    looks = length + SENTENCE_SCORE * bool(_SENTENCE.search(block.text)) + TAG_SCORES.get(block.tag, 0)
+    return ANCESTOR_SCORE * max(block.cue, -1) + LINK_SCORE * block.linked * (block.cue <= 0) + looks
 
 
 def smoothness_edges(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:

@@ -169,6 +169,38 @@ def test_main_text_inside_wrappers_that_name_a_sidebar():
         assert main_text.main_text(f"<{outer}><div class=wide><article>{text}</article></div></{outer.split()[0]}>") == ""
 
 
+def test_main_text_inside_unusual_markup():
+    # Made-up pages.
+    text = "A paragraph of the article that is long enough to be read as prose by anyone."
+    article = f"<article><p>{text}</p></article>"
+    for page in (
+        f"<form action=/page><nav><a href=/>Home</a></nav>{article}</form>",
+        f"<div class='overflow-hidden'>{article}</div>",
+        f"<div style='overflow:hidden' data-state=hidden>{article}</div>",
+        f"<svg/><svg class='icon' />{article}",
+        f"<title-bar>{article}</title-bar>",
+        f"<script src='/a.js'></script><iframe title=\"x\"/>{article}",
+        f"{article}<form><p>{text}</p><input></form><div style='display: none'><p>{text}</p></div>",
+    ):
+        assert main_text.main_text(page) == text
+
+
+def test_cut_overrules_scores_on_pages_without_names():
+    # A made-up page whose elements say nothing about their content.
+    prose = "This paragraph is written in full sentences, and it runs on for long enough to look like prose."
+    page = (
+        "<div><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li><li>Stop now, all of you there.</li>"
+        f"<li><a href=/c>Contact</a></li></ul></div><div><h2>A short heading</h2><p>{prose}</p><h3>Next</h3>"
+        f"<p>{prose}</p></div><div><div><a href=/t>Terms</a></div></div>"
+    )
+    blocks = main_text.split_blocks(page)
+    scores = [main_text.block_score(block) for block in blocks]
+    kept = main_text.minimum_cut(scores, main_text.smoothness_edges(blocks))
+    overruled = [b.text for b, score, label in zip(blocks, scores, kept, strict=True) if (score > 0) != label]
+    assert overruled == ["Stop now, all of you there.", "A short heading", "Next"]
+    assert main_text.main_text(page) == f"A short heading {prose} Next {prose}"
+
+
 def test_minimum_cut_matches_brute_force():
     rng = random.Random(1)
     for _ in range(200):

@@ -4,6 +4,11 @@ Each stage takes the documents that the one before kept and returns the same
 columns (doc_id, text, lang, source, n_chars); the last returns the places of all
 token pieces in training sequences. Stages are written as Parquet and read again,
 so a lost executor never repeats more than one stage.
+
+Defined results for odd input: null and empty texts go through all stages and end as
+single pieces unless the classifier rejects them; rows without a doc_id are dropped
+with the shared lines; of rows that repeat a doc_id one is kept, always the same one;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,9 +31,11 @@ def _documents(changed: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; without any label to learn from, none."""
     labels = load_table(spark, sf_dir, "labels").where(~quality_classifier.held_out())
     model = quality_classifier.fit_quality_model(docs, labels)
+    if not len(model.leaf):
+        return docs.select(*_COLUMNS)
     return quality_classifier.score_quality(docs, model).where("predicted = 1").select(*_COLUMNS)
 
 
@@ -40,7 +47,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of every group of near duplicates."""
     first = near_duplicates.near_duplicate_groups(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*_COLUMNS)
+    rest = F.struct(*_COLUMNS[1:])
+    return docs.join(first, "doc_id").groupBy("doc_id").agg(F.min(rest).alias("row")).select("doc_id", "row.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,8 @@ PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc3
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPECIAL = {"<|endoftext|>": 50256}
 _CACHED_WORDS = 400_000
+#: Longer parts, as in texts without spaces, are encoded each time, so the remembered words stay small.
+_LONGEST_CACHED = 64
 # Tokens never join the end of a word to plain white space after it, so these parts can be encoded alone ...
 _parts = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+").findall
 # ... unless rarer white space stands beside it.
@@ -70,9 +72,14 @@ class ByteEncoder:
         if len(known) > _CACHED_WORDS:
             known.clear()
         parts = _parts(text)
-        for part in set(parts).difference(known):
+        new = set(parts).difference(known)
+        for part in new:
             known[part] = self._encode(part)
-        return b"".join(map(known.__getitem__, parts))
+        ids = b"".join(map(known.__getitem__, parts))
+        for part in new:
+            if len(part) > _LONGEST_CACHED:
+                del known[part]
+        return ids
 
 
 @lru_cache(maxsize=1)

@@ -145,6 +145,23 @@ def test_pipeline_keeps_one_copy_and_packs_everything(spark, small_dir):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_pipeline_on_odd_documents(spark, workdir):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    # Made-up documents; there are no labels, so the classifier must not reject any.
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{workdir}/labels.parquet")
+    texts = {1: None, 2: "", 3: "tiny", 4: "word " * 5000, 5: "word " * 5000, 6: "no spaces" * 3000}
+    rows = [*texts.items(), (7, "a second text"), (7, "one text"), (None, "lost")]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string"
+    docs = spark.createDataFrame([(i, t, None, "s", len(t or ""), "x") for i, t in rows], schema)
+    for table, kept in ((docs, [1, 2, 3, 4, 6, 7]), (docs.limit(0), [])):
+        out = table
+        for name, stage in corpus_pipeline.STAGES:
+            out = stage(spark, out, workdir).cache()
+            if name == "near duplicates" and kept:
+                assert [r.text for r in out.where("doc_id = 7").collect()] == ["a second text"]
+        assert sorted({r.doc_id for r in out.collect()}) == kept
+
+
 def test_lines_of_more_than_255_documents_can_be_asked_for(spark):
     line = "a line that very many of these made-up documents share " * 2
     df = spark.range(300).select(F.col("id").alias("doc_id"), F.lit(line).alias("text"))

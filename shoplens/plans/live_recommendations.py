@@ -17,6 +17,7 @@ from shoplens.plans.new_items import best_new_items
 from shoplens.plans.recommender import REGULARIZATION, TOP_K, code_dictionary, load_recommender
 from shoplens.session import scratch_path
 
+
 def user_factors(model: ALSModel, ratings: DataFrame, regularization: float = REGULARIZATION) -> DataFrame:
     """``id, features``: the factors that fit each user's ratings (userId, itemId, rating) best.
 

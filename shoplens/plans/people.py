@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from shoplens.catalog import load_table
 from shoplens.functions.json import is_json_object
 from shoplens.operators.counting import group_count
-from shoplens.session import scratch_path
+from shoplens.session import checkpoint_dir, scratch_path
 from shoplens.sources.files import write_json_lines
 
 PEOPLE_TABLE = "people_lines"
@@ -80,8 +80,11 @@ def people_summary(people: DataFrame, out_path: str) -> dict[str, DataFrame]:
 
     The counts per age are written to ``out_path`` as JSON lines (a null age
     becomes an object without ``age``), replacing earlier output. The other
-    lists are written beside it, as ``<out_path>-names`` and so on.
+    lists are written beside it, as ``<out_path>-names`` and so on. The input is
+    read and parsed once.
     """
+    checkpoint_dir(people.sparkSession)
+    people = people.select("name", "age").checkpoint()
     lists = {
         "names": people.select("name", "age"),
         "distinct_names": distinct_names(people),

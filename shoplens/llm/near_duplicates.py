@@ -7,14 +7,17 @@ matches nothing in a group whose token union holds less of it than that.
 1. Against the union of all other documents: every chunk of documents learns
    which of its shingles occur elsewhere. Texts below the bound are done.
 2. Texts with equal sets become one. The others are partitioned into families
-   that share one of their rarest sampled shingles, which matching sets always do.
+   that share a key made of several least shingles (minhashes). Matching sets do;
+   texts that only share a passage or a notice hardly ever do, so families do not
+   grow together in a larger corpus.
 3. A family is a token-group matrix: members in the order of their least shingles
    form small groups with stored unions, and a member is compared exactly only
    with groups that pass the bound, and only until both are connected.
 
-Families beyond ``FAMILY_BLOCK`` sets are cut into blocks that are linked through
-their best-connected members; what that leaves unconnected is compared with every
-block, so no link between different texts is lost. Copies are never paired up.
+Families beyond ``FAMILY_BLOCK`` sets or ``BLOCK_SHINGLES`` shingles are cut into
+blocks that are linked through their best-connected members; what that leaves
+unconnected is compared with every block, part by part, so no link between different
+texts is lost and no task holds more than two blocks. Copies are never paired up.
 
 Defined results for odd input: a null text or one without words has no shingles
 and stands alone; fewer words than a shingle form one shingle; rows without a
@@ -40,11 +43,14 @@ from shoplens.session import checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 FAMILY_BLOCK = 2_000
-#: Shingles sampled per set, and how many of them two matching sets share at least
-#: (the chance of fewer is below one in ten million).
-SAMPLE = 64
-SAMPLE_SHARED = 31
+BLOCK_SHINGLES = 2_000_000
+#: Family keys per set and minhashes per key. Two sets at the threshold share no key
+#: with a chance of (1 - 0.8 ** KEY_HASHES) ** KEYS, below one in ten million.
+KEYS = 42
+KEY_HASHES = 5
 _GROUP = 16
+#: Bytes of stored unions in one comparison; beyond them, groups become larger.
+_UNION_BYTES = 64_000_000
 
 
 def shingle_sets(texts: Sequence[str | None]) -> list[np.ndarray]:
@@ -59,27 +65,53 @@ def shingle_sets(texts: Sequence[str | None]) -> list[np.ndarray]:
     return sets
 
 
-def link_sets(sets: Sequence[np.ndarray], percent: int = SIMILARITY_PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """(component, links found) of each set, where similar sets are linked; components are exact."""
+def family_keys(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """One row of ``KEYS`` keys for each (non-empty) set; each key combines ``KEY_HASHES`` minhashes."""
+    factors = mix(np.arange(1, KEYS * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+    keys = np.zeros((len(sets), KEYS), dtype=np.uint64)
+    ends = np.cumsum([len(own) for own in sets])
+    begin = 0
+    while begin < len(sets):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + BLOCK_SHINGLES, side="right")))
+        shingles = np.concatenate(sets[begin:end])
+        starts = np.concatenate([[0], ends[begin : end - 1] - done]).astype(np.int64)
+        for k, factor in enumerate(factors):
+            own = keys[begin:end, k // KEY_HASHES]
+            own[:] = mix(own + np.minimum.reduceat(shingles * factor, starts) + np.uint64(k))
+        begin = end
+    return keys
+
+
+def link_sets(
+    sets: Sequence[np.ndarray], percent: int = SIMILARITY_PERCENT, known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """(component, links found) of each set, where similar sets are linked; components are exact.
+
+    Sets with equal ``known`` values count as connected from the start.
+    """
     order = sorted(range(len(sets)), key=lambda i: sets[i][:4].tolist())
     sizes = np.array([len(sets[i]) for i in order])
     tokens, place = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    groups = np.arange(0, len(order), _GROUP)
+    width = max(_GROUP, -(-len(order) * len(tokens) // _UNION_BYTES))
+    groups = np.arange(0, len(order), width)
     unions = np.zeros((len(groups), len(tokens)), dtype=bool)
-    unions[np.repeat(np.arange(len(order)) // _GROUP, sizes), place] = True
+    unions[np.repeat(np.arange(len(order)) // width, sizes), place] = True
     component, links = np.arange(len(order)), np.zeros(len(order), dtype=np.int64)
+    if known is not None:
+        component = np.unique(known, return_inverse=True)[1][order]
     inside = np.zeros(len(tokens), dtype=bool)
     for i, size in enumerate(sizes):
         own = place[starts[i] : starts[i] + size]
         inside[own] = True
-        near = unions[: i // _GROUP + 1]
+        near = unions[: i // width + 1]
         shared = np.count_nonzero(near[:, own], axis=1)
         qualifying = np.flatnonzero(100 * shared >= percent * size)
         # Groups with well-connected members first: they are the likeliest to settle the rest.
         best = np.maximum.reduceat(links, groups[: len(near)])[qualifying]
         for g in qualifying[np.argsort(-best, kind="stable")]:
-            lo, hi = g * _GROUP, min((g + 1) * _GROUP, i)
+            lo, hi = g * width, min((g + 1) * width, i)
             if lo >= hi or (component[lo:hi] == component[i]).all():
                 continue
             stop = starts[hi - 1] + sizes[hi - 1]
@@ -144,67 +176,78 @@ def _documents_with_sets(documents: DataFrame) -> DataFrame:
 
 
 def _families(sets: DataFrame) -> DataFrame:
-    """(set_id, family): sets that share one of their rarest sampled shingles belong together."""
+    """(set_id, n_shingles, family) of all sets that share a key with another; those belong together."""
 
     @F.pandas_udf("array<bigint>")
-    def sample(shingles: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(s, np.uint64)[:SAMPLE].view(np.int64) for s in shingles], dtype=object)
-
-    sampled = sets.select("set_id", "n_shingles", F.explode(sample("shingles")).alias("shingle"))
-    frequency = sampled.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.min("set_id").alias("first"))
-    # Sets within the sample size are compared whole, so the exact bound holds for them.
-    rarest = F.when(
-        F.col("n_shingles") > SAMPLE, SAMPLE - SAMPLE_SHARED + 1
-    ).otherwise(F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILARITY_PERCENT / 100) + 1)
-    by_rarity = Window.partitionBy("set_id").orderBy("n_sets", "shingle")
-    edges = (
-        sampled.join(frequency, "shingle")
-        .withColumn("place", F.row_number().over(by_rarity))
-        .where((F.col("place") <= F.greatest(rarest, F.lit(SAMPLE - SAMPLE_SHARED + 1))) & (F.col("n_sets") > 1))
-        .select(F.col("set_id").alias("a"), F.col("first").alias("b"))
-    )
-    return connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    def keys(shingles: pd.Series) -> pd.Series:
+        found = family_keys([np.frombuffer(s, np.uint64) for s in shingles])
+        return pd.Series(list(found.view(np.int64)), dtype=object)
+
+    keyed = sets.select("set_id", F.explode(keys("shingles")).alias("key")).checkpoint()
+    shared = keyed.groupBy("key").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    edges = keyed.join(shared, "key").select(F.col("set_id").alias("a"), "b").distinct()
+    families = connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    return sets.select("set_id", "n_shingles").join(families, "set_id")
 
 
 def _link_block(block: pd.DataFrame) -> pd.DataFrame:
     """Edges from each set to the least of its component, and the best-connected set of each component."""
     ids = block["set_id"].to_numpy()
-    component, links = link_sets([np.frombuffer(s, np.uint64) for s in block["shingles"]])
+    known = block["component"].to_numpy() if "component" in block else None
+    component, links = link_sets([np.frombuffer(s, np.uint64) for s in block["shingles"]], known=known)
     rows = pd.DataFrame({"a": ids, "component": component, "links": links})
     rows["b"] = rows.groupby("component")["a"].transform("min")
     best = rows.sort_values(["links", "a"], ascending=[False, True]).drop_duplicates("component")["a"]
     return rows.assign(hub=rows["a"].isin(best))[["a", "b", "hub"]]
 
 
+def _deal(rows: DataFrame, part: str, parts: str) -> DataFrame:
+    """Deal the sets of each family into ``parts`` parts that one task can hold."""
+    size = F.greatest(F.count("*") / FAMILY_BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    counted = rows.groupBy("family").agg(F.ceil(size).alias(parts))
+    return rows.join(counted, "family").withColumn(part, F.pmod(F.xxhash64("set_id", F.lit(part)), F.col(parts)))
+
+
+def _loose_against_blocks(cut: DataFrame, components: DataFrame) -> DataFrame:
+    """(family, block, part, set_id, component): groups in which unconnected sets meet every block.
+
+    All sets of a family outside its largest component may still have links to other
+    blocks. They are dealt into parts, and each part is put next to each block.
+    """
+    known = cut.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")
+    )
+    sizes = known.groupBy("family", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    loose = _deal(known.join(largest, "family").where("component <> largest"), "part", "parts").checkpoint()
+    columns = ("family", "block", "part", "set_id", "component")
+    probes = loose.withColumn("own", F.col("block")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    parts = loose.select("family", "part").distinct()
+    return known.join(parts, "family").select(*columns).union(probes.where("block <> own").select(*columns))
+
+
 def _links(sets: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all sets whose similarity reaches the threshold."""
     schema = "a bigint, b bigint, hub boolean"
-    families = _families(sets).checkpoint()
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
-    placed = (
-        sets.join(families.join(blocks, "family"), "set_id")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-        .select("family", "block", "blocks", "set_id", "shingles")
-    )
-    inner = placed.groupBy("family", "block").applyInPandas(_link_block, schema).checkpoint()
+    shingles = sets.select("set_id", "shingles")
+    placed = _deal(_families(sets), "block", "blocks").checkpoint()
+    inner = placed.join(shingles, "set_id").groupBy("family", "block").applyInPandas(_link_block, schema).checkpoint()
     cut = placed.where("blocks > 1")
     if not cut.head(1):
         return inner.select("a", "b")
     hubs = cut.join(inner.where("hub").select(F.col("a").alias("set_id")), "set_id")
-    several = F.pmod(F.xxhash64("set_id", F.lit(1)), F.ceil(F.count("*").over(Window.partitionBy("family")) / FAMILY_BLOCK))
-    between = hubs.withColumn("block", several).groupBy("family", "block").applyInPandas(_link_block, schema)
+    between = (
+        _deal(hubs.select("family", "set_id", "n_shingles"), "several", "hub_blocks")
+        .join(shingles, "set_id")
+        .groupBy("family", "several")
+        .applyInPandas(_link_block, schema)
+    )
     edges = inner.select("a", "b").union(between.select("a", "b")).checkpoint()
-    # All but the largest component of a cut family may still have links to other blocks.
-    known = cut.select("family", "blocks", "set_id").join(
-        connected_components(edges).withColumnRenamed("node", "set_id"), "set_id", "left"
-    ).withColumn("component", F.coalesce("component", "set_id"))
-    sizes = known.groupBy("family", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-    loose = known.join(largest, "family").where("component <> largest").select("set_id")
-    probes = cut.join(loose, "set_id").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asked = probes.select("family", "block").distinct()
-    together = cut.join(asked, ["family", "block"]).unionByName(probes).dropDuplicates(["family", "block", "set_id"])
-    rest = together.groupBy("family", "block").applyInPandas(_link_block, schema)
+    of_cut = edges.join(cut.select(F.col("set_id").alias("a")), "a", "left_semi")
+    together = _loose_against_blocks(cut, connected_components(of_cut))
+    rest = together.join(shingles, "set_id").groupBy("family", "block", "part").applyInPandas(_link_block, schema)
     return edges.union(rest.select("a", "b"))
 
 

@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from shoplens.llm import chunks, line_dedup, near_duplicates, passage_dedup
@@ -105,6 +106,39 @@ def test_near_duplicates_match_brute_force(documents, rows, monkeypatch, block):
     assert got == brute_components(rows)
 
 
+def test_texts_that_share_a_notice_form_no_family(spark):
+    """Made-up texts of 100 words that all end with the same notice of 12 words."""
+    rng = random.Random(3)
+    notice = " ".join(f"notice{k}" for k in range(12))
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(100)) + " " + notice) for i in range(120)]
+    sets = [(i, len(own), own.tobytes()) for (i, _), own in zip(rows, near_duplicates.shingle_sets([t for _, t in rows]), strict=True)]
+    sets = spark.createDataFrame(sets, "set_id bigint, n_shingles bigint, shingles binary")
+    largest = near_duplicates._families(sets).groupBy("family").count().agg(F.max("count")).first()[0]
+    assert (largest or 0) <= 3
+
+
+def test_unconnected_sets_meet_every_block_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FAMILY_BLOCK", 20)
+    cut = near_duplicates._deal(spark.range(400).selectExpr("id as set_id", "10L as n_shingles", "0L as family"), "block", "blocks")
+    none = spark.createDataFrame([], "node bigint, component bigint")
+    rows = near_duplicates._loose_against_blocks(cut, none).collect()
+    groups = collections.defaultdict(list)
+    for r in rows:
+        groups[r["block"], r["part"]].append(r["set_id"])
+    assert max(map(len, groups.values())) < 80
+    assert all(len(set(g)) == len(g) for g in groups.values())
+    met = {(a, b) for g in groups.values() for a in g for b in g}
+    assert len(met) == 400 * 400
+
+
+def test_matching_sets_share_a_family_key():
+    rng = np.random.default_rng(5)
+    drawn = rng.integers(0, 2**64, size=(2000, 100), dtype=np.uint64)
+    first, second = (near_duplicates.family_keys([np.sort(own[part]) for own in drawn]) for part in (slice(10, None), slice(90)))
+    shared = (first == second).sum(axis=1)
+    assert shared.min() > 0 and abs(shared.mean() - near_duplicates.KEYS * 0.8**near_duplicates.KEY_HASHES) < 0.5
+
+
 def test_rows_without_id_and_empty_tables(spark, documents):
     lost = spark.createDataFrame([(None, "a text without an id"), (1, "kept"), (1, "kept")], "doc_id bigint, text string")
     for operator in (

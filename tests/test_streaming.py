@@ -218,6 +218,20 @@ def test_every_token_is_counted_and_the_report_is_cut(spark, workdir):
     assert fs.read_batches(spark, report).count() == 100
 
 
+def test_files_of_one_batch_are_counted_and_reported_apart(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    for n in range(3):
+        _write_file(landing, f"{n}.log", [f"token{i} x" for i in range(150)], BASE + n)
+    out, report = os.path.join(workdir, "out"), os.path.join(workdir, "report")
+    lines = fs.watch_text_files(spark, landing, relative_to=landing)
+    fs.run_token_counts(lines, out, os.path.join(workdir, "ck"), trigger=None, report_dir=report).awaitTermination()
+    assert {r["path"]: r["count"] for r in fs.read_batches(spark, out).groupBy("path").count().collect()} == {
+        f"{n}.log": 150 for n in range(3)
+    }
+    assert [r["count"] for r in fs.read_batches(spark, report).groupBy("path").count().collect()] == [100] * 3
+
+
 def test_a_lagging_partition_is_archived_in_full(spark, workdir):
     # Made-up records: partition 1 arrives later with append times ten hours behind, and one copy.
     late = [(*r[:5], r[5] - dt.timedelta(hours=10), 0) for r in (_record("t", 1, i, "[]", i) for i in range(5))]

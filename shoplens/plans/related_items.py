@@ -1,9 +1,10 @@
 """Items that the same users clicked: the 'others also viewed' list of every item.
 
 Two items are linked by each user who clicked both. All pairs of a user's items
-count, also those of a test account that clicked nearly everything: its items are
-cut into tiles, and each task pairs two tiles, so no task holds all pairs of one
-user. Pairs are counted before the shuffle as far as they repeat in a task.
+count, also those of a test account that clicked nearly everything. Writing out the
+pairs of such a broad account would take the square of its items, so items that the
+same broad accounts clicked form a group: groups are paired instead of items, and
+only each group's best items can enter a list without another user's link.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from shoplens.catalog import load_table
 from shoplens.operators.tiles import in_tile_pairs
 from shoplens.plans import events as ev
 from shoplens.plans.recommender import CLICK_PAIRS_SQL, TOP_K, click_pairs
+from shoplens.session import checkpoint_dir
 
-#: Items of one user that are paired in one task are at most about twice as many.
+#: Users with more items are broad; tasks pair at most about twice as many items.
 TILE_ITEMS = 1_000
 
 
@@ -36,11 +38,50 @@ def linked_items(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _first(rows: DataFrame, k: int, key: str, *order) -> DataFrame:
+    """The first ``k`` rows of each ``key`` with their ``position``."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("position", place).where(F.col("position") <= k)
+
+
+def _best_of_groups(clickers: DataFrame, k: int) -> DataFrame:
+    """``itemCode, otherCode, users``: the ``k`` items that most broad users share with each item.
+
+    ``clickers`` holds each item with ``clickedBy``, its sorted broad users. A group is
+    named by its least item, so its place among groups is also that of its first item.
+    """
+    groups = clickers.groupBy("clickedBy").agg(F.min("itemCode").alias("group"))
+    members = clickers.join(groups, "clickedBy").select("group", "itemCode")
+    between = linked_items(groups.select(F.explode("clickedBy").alias("userCode"), F.col("group").alias("itemCode")))
+    within = groups.select("group", F.col("group").alias("other"), F.size("clickedBy").cast("long").alias("users"))
+    # One more than asked for, because an item is not its own neighbour.
+    nearest = _first(between.toDF("group", "other", "users").union(within), k + 1, "group", F.desc("users"), "other")
+    firsts = _first(members, k + 1, "group", "itemCode").select(F.col("group").alias("other"), F.col("itemCode").alias("otherCode"))
+    best = _first(nearest.drop("position").join(firsts, "other"), k + 1, "group", F.desc("users"), "otherCode")
+    return members.join(best, "group").where("itemCode <> otherCode").select("itemCode", "otherCode", "users")
+
+
 def clicked_together(events: DataFrame, k: int = TOP_K) -> DataFrame:
     """``itemCode, position, otherCode, users``: the ``k`` items that most users clicked as well."""
-    best = Window.partitionBy("itemCode").orderBy(F.desc("users"), "otherCode")
-    ranked = linked_items(click_pairs(events)).withColumn("position", F.row_number().over(best))
-    return ranked.where(F.col("position") <= k).select("itemCode", "position", "otherCode", "users")
+    checkpoint_dir(events.sparkSession)
+    pairs = click_pairs(events).select("userCode", "itemCode").distinct().checkpoint()
+    broad = pairs.groupBy("userCode").count().where(F.col("count") > TILE_ITEMS).select("userCode")
+    clickers = (
+        pairs.join(broad, "userCode", "left_semi")
+        .groupBy("itemCode")
+        .agg(F.sort_array(F.collect_list("userCode")).alias("clickedBy"))
+        .checkpoint()
+    )
+    shared = F.coalesce(F.size(F.array_intersect("clickedBy", "otherClickedBy")), F.lit(0))
+    linked = (
+        linked_items(pairs.join(broad, "userCode", "left_anti"))
+        .join(clickers, "itemCode", "left")
+        .join(clickers.toDF("otherCode", "otherClickedBy"), "otherCode", "left")
+        .select("itemCode", "otherCode", (F.col("users") + F.greatest(shared, F.lit(0))).alias("users"))
+    )
+    # A pair found both ways has its full count among the linked ones.
+    every = linked.union(_best_of_groups(clickers, k)).groupBy("itemCode", "otherCode").agg(F.max("users").alias("users"))
+    return _first(every, k, "itemCode", F.desc("users"), "otherCode").select("itemCode", "position", "otherCode", "users")
 
 
 def items_clicked_together(spark: SparkSession, data_dir: str) -> DataFrame:

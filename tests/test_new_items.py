@@ -51,6 +51,36 @@ def test_clicked_together_matches_sql(spark, data_root, tile, monkeypatch):
         assert_same_rows(got, duck(data_dir), related_items.CLICKED_TOGETHER_SQL)
 
 
+def test_broad_accounts_are_not_paired_item_by_item(spark, monkeypatch):
+    """Made-up clicks: three accounts with most of 300 items each, and users with a few."""
+    monkeypatch.setattr(related_items, "TILE_ITEMS", 50)
+    items = {f"qa{n}": {f"i{i:03d}" for i in range(300) if i % 7 != n} for n in range(3)}
+    items |= {f"u{n}": {f"i{(n * 11 + k * k) % 310:03d}" for k in range(n % 6 + 1)} for n in range(80)}
+    rows = [(user, "click_goodsDetails", (item,)) for user, own in items.items() for item in own]
+    clicks = spark.createDataFrame(rows, "loginUserId string, eventName string, eventVariable struct<commodity_no: string>")
+    clicks = clicks.withColumns({"_id": F.expr("uuid()"), "time": F.timestamp_seconds(F.lit(0))})
+    paired, linked_items = [], related_items.linked_items
+
+    def counted(pairs):
+        found = linked_items(pairs)
+        paired.append(found.count())
+        return found
+
+    monkeypatch.setattr(related_items, "linked_items", counted)
+    got = {(r.itemCode, r.position): (r.otherCode, r.users) for r in related_items.clicked_together(clicks, 4).collect()}
+    assert sum(paired) < 3_000
+    links = collections.defaultdict(collections.Counter)
+    for own in items.values():
+        for a, b in itertools.permutations(own, 2):
+            links[a][b] += 1
+    want = {
+        (a, place): pair
+        for a, others in links.items()
+        for place, pair in enumerate(sorted(others.items(), key=lambda x: (-x[1], x[0]))[:4], 1)
+    }
+    assert got == want
+
+
 def test_interrupted_save_keeps_the_old_version(spark):
     path = scratch_path(spark, "versions")
     assert versions.current_version(spark, path) is None

@@ -48,6 +48,8 @@ BLOCK_SHINGLES = 2_000_000
 #: with a chance of (1 - 0.8 ** KEY_HASHES) ** KEYS, below one in ten million.
 KEYS = 42
 KEY_HASHES = 5
+#: Sets that get their family keys at once. Sets can be long, so Arrow's usual 10,000 rows take much memory.
+SETS_AT_ONCE = 500
 _GROUP = 16
 #: Bytes of stored unions in one comparison; beyond them, groups become larger.
 _UNION_BYTES = 64_000_000
@@ -183,7 +185,13 @@ def _families(sets: DataFrame) -> DataFrame:
         found = family_keys([np.frombuffer(s, np.uint64) for s in shingles])
         return pd.Series(list(found.view(np.int64)), dtype=object)
 
-    keyed = sets.select("set_id", F.explode(keys("shingles")).alias("key")).checkpoint()
+    conf, rows = sets.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = conf.get(rows)
+    conf.set(rows, str(SETS_AT_ONCE))
+    try:
+        keyed = sets.select("set_id", F.explode(keys("shingles")).alias("key")).checkpoint()
+    finally:
+        conf.set(rows, previous)
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     edges = keyed.join(shared, "key").select(F.col("set_id").alias("a"), "b").distinct()
     families = connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("family"))

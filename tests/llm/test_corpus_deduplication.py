@@ -202,3 +202,18 @@ def test_lines_of_more_than_255_documents_can_be_asked_for(spark):
     for least, dropped in ((300, 299), (301, 0)):
         rows = line_dedup.drop_shared_lines(df, min_documents=least).collect()
         assert sum(r["n_dropped"] for r in rows) == dropped
+
+
+def test_family_keys_are_made_for_few_sets_at_once(spark, monkeypatch):
+    make_keys = near_duplicates.family_keys
+
+    def make_few_keys(sets):
+        assert len(sets) <= 500
+        return make_keys(sets)
+
+    monkeypatch.setattr(near_duplicates, "family_keys", make_few_keys)
+    # Set 1,500 equals set 0; the others have nothing in common.
+    rows = [(i, 2, np.array([2 * (i % 1500), 2 * (i % 1500) + 1], dtype=np.uint64).tobytes()) for i in range(1501)]
+    sets = spark.createDataFrame(rows, "set_id bigint, n_shingles bigint, shingles binary").coalesce(1)
+    families = near_duplicates._families(sets).collect()
+    assert {tuple(row) for row in families} == {(0, 2, 0), (1500, 2, 0)}
